@@ -232,3 +232,13 @@ def top_terms_per_class(term_counts: DataFrame, k: int = 20) -> DataFrame:
     w = Window.partitionBy("label").orderBy(F.col("n").desc(), F.col("term").asc())
     return (term_counts.select("label", F.row_number().over(w).alias("rank"), "term", "n")
             .where(F.col("rank") <= k))
+
+
+def token_label_counts(labelled: DataFrame, stop: StopList | None) -> DataFrame:
+    """``doc_id, term, label, n``: each term's count in each retained document,
+    credited once to each distinct label of that document."""
+    docs = labelled.select("doc_id", "text", F.array_distinct("labels").alias("dl"))
+    occ = token_occurrences(docs, stop, keep=("doc_id", "dl"))
+    bags = occ.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n"),
+                                             F.first("dl").alias("dl"))
+    return bags.select("doc_id", "term", F.explode("dl").alias("label"), "n")
