@@ -17,7 +17,7 @@ def _list(values) -> str:
 
 
 def _with(ctes: list[tuple[str, str]], body: str) -> str:
-    return "WITH " + ",\n".join(f"{n} AS ({q})" for n, q in ctes) + "\n" + body
+    return "WITH " + ",\n".join(f"{n} AS MATERIALIZED ({q})" for n, q in ctes) + "\n" + body
 
 
 def _tokens(prefix: str, docs_sql: str, use_stop: bool = True,
@@ -28,9 +28,9 @@ def _tokens(prefix: str, docs_sql: str, use_stop: bool = True,
         conds.append(f"NOT regexp_matches(p.term, '{NUMERIC_TOKEN}')")
     if use_stop:
         conds.append("p.term NOT IN (SELECT word FROM stop)")
-    pieces = (f"SELECT d.doc_id, p.term, p.ord FROM ({docs_sql}) d, "
-              f"unnest(regexp_split_to_array(lower(coalesce(d.text, '')), '{WHITESPACE_RUN}')) "
-              f"WITH ORDINALITY AS p(term, ord)")
+    pieces = (f"SELECT doc_id, unnest(arr) AS term, generate_subscripts(arr, 1) AS ord FROM "
+              f"(SELECT doc_id, regexp_split_to_array(lower(coalesce(text, '')), "
+              f"'{WHITESPACE_RUN}') AS arr FROM ({docs_sql}))")
     return [(f"{prefix}_pieces", pieces),
             (f"{prefix}_tokens", f"SELECT p.doc_id, p.term, p.ord FROM {prefix}_pieces p "
                                  f"WHERE {' AND '.join(conds)}")]
