@@ -1,25 +1,30 @@
 """The multinomial Naive Bayes count model.
 
-Training reduces the labelled corpus to three things:
+Training reduces the labelled corpus to:
 
-* ``term_counts(term, label, n)``: n(w, c), occurrences of term w in the
-  retained documents labelled c (a document counts once per distinct label);
+* n(w, c): occurrences of term w in the retained documents labelled c (a
+  document counts once per distinct label);
 * per class: D(c), label assignments (a repeated label counts every time),
   and T(c), the sum of n(w, c) over terms;
 * V, the exact number of distinct training terms.
 
-``term_counts`` grows with the vocabulary and stays a DataFrame. The class
-statistics have at most one row per requested category, a bound the caller
-fixes, so they are brought to the driver and enter scoring plans as literals.
+The counts are kept as a term matrix: one row per vocabulary term and one
+count column per requested category. One aggregation by term builds it (each
+token occurrence carries one 0/1 flag per category, so no row is multiplied
+by its labels), V is its row count, T(c) its column sums, and the scoring
+weights are a projection of it without another shuffle. The matrix grows with
+the vocabulary and stays a DataFrame; the class statistics have at most one
+row per requested category, a bound the caller fixes, so they come to the
+driver and enter scoring plans as literals.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicbayes.functions.text import normalise_categories
@@ -41,13 +46,17 @@ class ClassStat:
 
 @dataclass
 class NaiveBayesModel:
-    term_counts: DataFrame
+    """A trained model.
+
+    ``matrix`` has ``term`` and one count column ``n<i>`` per entry i of
+    ``categories``; ``classes`` are the categories with D(c) > 0."""
+
+    matrix: DataFrame
+    categories: tuple[str, ...]
     classes: tuple[ClassStat, ...]
     vocab_size: int
-    categories: tuple[str, ...]
     stop: StopList | None = None
     broadcast_terms: int = MODEL_BROADCAST_TERMS
-    _weights: DataFrame | None = field(default=None, repr=False)
 
     @property
     def labels(self) -> list[str]:
@@ -71,27 +80,28 @@ class NaiveBayesModel:
     def broadcastable(self) -> bool:
         return self.vocab_size <= self.broadcast_terms
 
+    def _count(self, c: ClassStat):
+        return F.col(f"n{self.categories.index(c.label)}")
+
+    @property
+    def term_counts(self) -> DataFrame:
+        """``term, label, n``: the non-zero counts in long form."""
+        return matrix_to_long(self.matrix, self.categories)
+
     def term_weights(self) -> DataFrame:
         """One row per vocabulary term: ``term, w0 .. w{K-1}`` where ``w_i`` is
-        ln(1 + n(term, class i)), 0 for a pair never seen together."""
-        if self._weights is None:
-            cols = [F.coalesce(F.max(F.when(F.col("label") == c.label,
-                                            F.log1p(F.col("n").cast("double")))),
-                               F.lit(0.0)).alias(f"w{i}")
-                    for i, c in enumerate(self.classes)]
-            self._weights = self.term_counts.groupBy("term").agg(*cols)
-        return self._weights
+        ln(1 + n(term, trained class i)), 0 for a pair never seen together."""
+        return self.matrix.select("term", *[F.log1p(self._count(c).cast("double")).alias(f"w{i}")
+                                            for i, c in enumerate(self.classes)])
 
     def term_count_columns(self) -> DataFrame:
-        """One row per vocabulary term: ``term, n0 .. n{K-1}`` (0 if unseen)."""
-        cols = [F.coalesce(F.sum(F.when(F.col("label") == c.label, F.col("n"))),
-                           F.lit(0)).cast("bigint").alias(f"n{i}")
-                for i, c in enumerate(self.classes)]
-        return self.term_counts.groupBy("term").agg(*cols)
+        """One row per vocabulary term: ``term, n0 .. n{K-1}`` over trained classes."""
+        return self.matrix.select("term", *[self._count(c).alias(f"n{i}")
+                                            for i, c in enumerate(self.classes)])
 
     def vocabulary(self) -> DataFrame:
         """``term``: the distinct training terms."""
-        return self.term_counts.select("term").distinct()
+        return self.matrix.select("term")
 
     def class_table(self, spark: SparkSession) -> DataFrame:
         """``label, n_docs, n_tokens, log_prior, total_docs, n_classes,
@@ -103,16 +113,41 @@ class NaiveBayesModel:
                   "total_docs bigint, n_classes bigint, vocab_size bigint")
 
 
-def term_class_counts(labelled: DataFrame, stop: StopList | None) -> DataFrame:
-    """``term, label, n`` over labelled documents ``(doc_id, text, labels)``.
+def term_class_matrix(labelled: DataFrame, stop: StopList | None,
+                      categories: tuple[str, ...]) -> DataFrame:
+    """``term, n0 .. n{C-1}``: per term, its occurrences in retained documents
+    labelled with each category. Map-side partial aggregation collapses hot
+    terms per task before the shuffle on term."""
+    flags = [F.array_contains("labels", c).cast("int").alias(f"f{i}")
+             for i, c in enumerate(categories)]
+    docs = labelled.select("doc_id", "text", *flags)
+    keep = tuple(f"f{i}" for i in range(len(categories)))
+    occ = token_occurrences(docs, stop, keep=keep)
+    return occ.groupBy("term").agg(*[F.sum(f"f{i}").cast("bigint").alias(f"n{i}")
+                                     for i in range(len(categories))])
 
-    Each token occurrence is credited once to each distinct label of its
-    document. Map-side partial aggregation collapses hot terms per task
-    before the shuffle on (term, label)."""
-    docs = labelled.select("doc_id", "text", F.array_distinct("labels").alias("dl"))
-    occ = token_occurrences(docs, stop, keep=("doc_id", "dl"))
-    return (occ.select("term", F.explode("dl").alias("label"))
-            .groupBy("term", "label").agg(F.count(F.lit(1)).alias("n")))
+
+def matrix_to_long(matrix: DataFrame, categories: tuple[str, ...]) -> DataFrame:
+    """``term, label, n`` rows with n > 0, K generated per matrix row."""
+    items = [F.struct(F.lit(c).alias("label"), F.col(f"n{i}").alias("n"))
+             for i, c in enumerate(categories)]
+    return (matrix.select("term", F.explode(F.array(*items)).alias("x"))
+            .select("term", "x.label", "x.n").where(F.col("n") > 0))
+
+
+def long_to_matrix(term_counts: DataFrame, categories: tuple[str, ...]) -> DataFrame:
+    """The term matrix of a ``term, label, n`` table."""
+    return term_counts.groupBy("term").agg(*[
+        F.coalesce(F.sum(F.when(F.col("label") == c, F.col("n"))), F.lit(0))
+        .cast("bigint").alias(f"n{i}") for i, c in enumerate(categories)])
+
+
+def term_class_counts(labelled: DataFrame, stop: StopList | None,
+                      categories: Iterable[str] | None = None) -> DataFrame:
+    """``term, label, n``: n(w, c) > 0 over labelled documents
+    ``(doc_id, text, labels)``, each token credited once per distinct label."""
+    cats = normalise_categories(categories)
+    return matrix_to_long(term_class_matrix(labelled, stop, cats), cats)
 
 
 def class_document_counts(labelled: DataFrame) -> DataFrame:
@@ -145,7 +180,6 @@ def class_log_priors(class_docs: DataFrame) -> DataFrame:
 
     N and K come from a window over the class table, which has at most one
     row per category."""
-    from pyspark.sql import Window
     w = Window.partitionBy()
     return class_docs.select(
         "label",
@@ -153,60 +187,61 @@ def class_log_priors(class_docs: DataFrame) -> DataFrame:
          - F.log(F.sum("n_docs").over(w) + F.count(F.lit(1)).over(w))).alias("log_prior"))
 
 
-def _collect_classes(class_docs: DataFrame, term_counts: DataFrame) -> tuple[ClassStat, ...]:
-    rows = class_token_totals(class_docs, term_counts).join(class_docs, "label").collect()
-    return tuple(sorted((ClassStat(r.label, int(r.n_docs), int(r.n_tokens)) for r in rows),
-                        key=lambda c: c.label))
-
-
-def fit_counts(term_counts: DataFrame, class_docs: DataFrame,
-               categories: tuple[str, ...], stop: StopList | None,
-               broadcast_terms: int = MODEL_BROADCAST_TERMS) -> NaiveBayesModel:
-    """Build a model from already materialised count tables."""
-    vocab = vocabulary_size(term_counts).first().vocab_size
+def fit(matrix: DataFrame, class_docs: DataFrame, categories: tuple[str, ...],
+        stop: StopList | None,
+        broadcast_terms: int = MODEL_BROADCAST_TERMS) -> NaiveBayesModel:
+    """Build a model from a materialised term matrix and the class counts.
+
+    V, every T(c) and every D(c) come back in one small job."""
+    sums = matrix.agg(F.count(F.lit(1)).alias("v"),
+                      *[F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias(f"t{i}")
+                        for i in range(len(categories))])
+    items = [F.struct(F.lit("T").alias("kind"), F.lit(c).alias("label"),
+                      F.col(f"t{i}").cast("bigint").alias("value"))
+             for i, c in enumerate(categories)]
+    items.append(F.struct(F.lit("V").alias("kind"), F.lit("").alias("label"),
+                          F.col("v").cast("bigint").alias("value")))
+    stats = sums.select(F.explode(F.array(*items)).alias("x")).select("x.*").unionByName(
+        class_docs.select(F.lit("D").alias("kind"), "label",
+                          F.col("n_docs").cast("bigint").alias("value")))
+    got = {(r.kind, r.label): int(r.value) for r in stats.collect()}
+    vocab = got.get(("V", ""), 0)
     if not vocab:
         raise ValueError("empty vocabulary: no retained training document has a token")
-    classes = _collect_classes(class_docs, term_counts)
-    return NaiveBayesModel(term_counts, classes, int(vocab), categories, stop,
-                           broadcast_terms)
+    classes = tuple(ClassStat(c, got[("D", c)], got.get(("T", c), 0))
+                    for c in categories if got.get(("D", c), 0) > 0)
+    return NaiveBayesModel(matrix, categories, classes, vocab, stop, broadcast_terms)
 
 
-def train(docs: DataFrame, topics: DataFrame, stop: StopList | None = None,
-          categories: Iterable[str] | None = None,
-          broadcast_terms: int = MODEL_BROADCAST_TERMS) -> NaiveBayesModel:
-    """Train on ``docs(doc_id, text)`` and ``topics(doc_id, raw_labels)``.
+def train_labelled(labelled: DataFrame, stop: StopList | None,
+                   categories: Iterable[str] | None = None,
+                   broadcast_terms: int = MODEL_BROADCAST_TERMS) -> NaiveBayesModel:
+    """Train on documents that already carry their parsed ``labels`` array.
 
-    The term table is checkpointed, so scoring and the class totals read it
-    back instead of re-running the corpus pipeline.
-    """
+    The term matrix is checkpointed, so scoring and the class totals read it
+    back instead of re-running the corpus pipeline."""
     cats = normalise_categories(categories)
-    labelled = labelled_documents(docs, topics, cats)
-    counts = materialize(term_class_counts(labelled, stop))
-    class_docs = class_document_counts(labelled)
-    return fit_counts(counts, class_docs, cats, stop, broadcast_terms)
+    matrix = materialize(term_class_matrix(labelled, stop, cats))
+    return fit(matrix, class_document_counts(labelled), cats, stop, broadcast_terms)
 
 
-def train_labelled(labelled: DataFrame, stop: StopList | None,
-                   categories: Iterable[str] | None = None,
-                   broadcast_terms: int = MODEL_BROADCAST_TERMS) -> NaiveBayesModel:
-    """Train on documents that already carry their parsed ``labels`` array."""
+def train(docs: DataFrame, topics: DataFrame, stop: StopList | None = None,
+          categories: Iterable[str] | None = None,
+          broadcast_terms: int = MODEL_BROADCAST_TERMS) -> NaiveBayesModel:
+    """Train on ``docs(doc_id, text)`` and ``topics(doc_id, raw_labels)``."""
     cats = normalise_categories(categories)
-    counts = materialize(term_class_counts(labelled, stop))
-    return fit_counts(counts, class_document_counts(labelled), cats, stop, broadcast_terms)
+    return train_labelled(labelled_documents(docs, topics, cats), stop, cats, broadcast_terms)
 
 
 def term_log_likelihoods(model: NaiveBayesModel) -> DataFrame:
     """``term, label, log_lik`` for every vocabulary term and trained class,
     pairs never seen together included: ln(n + 1) - ln(T(c) + V).
 
-    The dense table is generated from the per-term count columns, K rows per
-    term, with no join against the class list."""
-    counts = model.term_count_columns()
+    K rows are generated from each matrix row; no join with the class list."""
     items = [F.struct(F.lit(c.label).alias("label"),
-                      (F.log1p(F.col(f"n{i}").cast("double"))
-                       - F.lit(model.log_denominator(c))).alias("log_lik"))
+                      (F.col(f"w{i}") - F.lit(model.log_denominator(c))).alias("log_lik"))
              for i, c in enumerate(model.classes)]
-    return (counts.select("term", F.explode(F.array(*items)).alias("x"))
+    return (model.term_weights().select("term", F.explode(F.array(*items)).alias("x"))
             .select("term", "x.label", "x.log_lik"))
 
 
@@ -228,7 +263,6 @@ def top_terms_per_class(term_counts: DataFrame, k: int = 20) -> DataFrame:
     """``label, rank, term, n``: the k most frequent terms of each class, ties
     broken by term. The window is partitioned by class and its top-k filter
     lets Spark keep only k rows per class and task before the shuffle."""
-    from pyspark.sql import Window
     w = Window.partitionBy("label").orderBy(F.col("n").desc(), F.col("term").asc())
     return (term_counts.select("label", F.row_number().over(w).alias("rank"), "term", "n")
             .where(F.col("rank") <= k))

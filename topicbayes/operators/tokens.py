@@ -5,9 +5,9 @@ Two shapes of the same cleaning rule are offered:
 * ``token_lists`` keeps one row per document with an ``array<string>``; it
   needs no shuffle at all when the stop list is small enough to compile into
   the plan, and otherwise falls back to a join and a per-document regroup.
-* ``token_occurrences`` keeps one row per token occurrence; it removes stop
-  words with a hash join (broadcast only after a size check), which keeps
-  the hot path of training and scoring inside whole-stage code generation.
+* ``token_occurrences`` keeps one row per token occurrence, the shape the
+  training and scoring aggregations consume; its filters stay inside
+  whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from topicbayes.functions.text import (clean_token_array, is_piece, is_word,
                                        raw_pieces)
 
 # A stop list up to this many distinct entries is compiled into the plan as
-# a literal hash set or broadcast to every task; longer lists are joined.
+# a literal hash set; longer lists are joined.
 STOPLIST_BROADCAST_LIMIT = 100_000
 
 
@@ -31,41 +31,43 @@ class StopList:
     Entries keep leading and trailing spaces, so a padded entry matches no
     token (tokens never contain white space); the empty entry matches nothing
     either, because empty pieces are dropped first. The list lives in a
-    DataFrame; its size is counted once and decides how it is applied.
+    DataFrame. One bounded probe (at most ``limit + 1`` rows) decides how it
+    is applied: a list within the limit is compiled into the plan as a hash
+    set; a longer one is removed with a join on the term.
     """
 
     def __init__(self, words: DataFrame, limit: int = STOPLIST_BROADCAST_LIMIT):
         self.words = (words.select(F.lower(F.col(words.columns[0])).alias("word"))
                       .where(F.col("word").isNotNull()).distinct())
         self.limit = limit
-        self._size: int | None = None
-        self._literal: list[str] | None = None
+        self._values: list[str] | None = None
+        self._probed = False
 
     @classmethod
     def from_values(cls, spark: SparkSession, values: Iterable[str]) -> "StopList":
         return cls(spark.createDataFrame([(v,) for v in values], "word string"))
 
-    @property
-    def size(self) -> int:
-        if self._size is None:
-            self._size = self.words.count()
-        return self._size
+    def _probe(self) -> None:
+        if not self._probed:
+            rows = self.words.limit(self.limit + 1).collect()
+            if len(rows) <= self.limit:
+                self._values = sorted(r.word for r in rows)
+            self._probed = True
 
     @property
     def is_small(self) -> bool:
-        return self.size <= self.limit
+        self._probe()
+        return self._values is not None
 
     def literal(self) -> list[str]:
         """The entries as a Python list; only for a list within the limit."""
         if not self.is_small:
             raise ValueError("stop list too long to inline")
-        if self._literal is None:
-            self._literal = sorted(r.word for r in self.words.collect())
-        return self._literal
+        return list(self._values)
 
-    def side(self) -> DataFrame:
-        """The stop list as the build side of a join, broadcast when small."""
-        return F.broadcast(self.words) if self.is_small else self.words
+    def keeps(self, term):
+        """A predicate keeping terms that are not stop words (small lists)."""
+        return ~term.isin(self.literal())
 
 
 def raw_occurrences(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -87,8 +89,10 @@ def token_occurrences(docs: DataFrame, stop: StopList | None,
     cols = keep + (("raw_pos",) if with_pos else ())
     occ = raw_occurrences(docs, keep)
     occ = occ.where(is_word(F.col("term")) if drop_numbers else is_piece(F.col("term")))
-    if stop is not None:
-        occ = occ.join(stop.side(), occ.term == F.col("word"), "left_anti")
+    if stop is not None and stop.is_small:
+        occ = occ.where(stop.keeps(F.col("term")))
+    elif stop is not None:
+        occ = occ.join(stop.words, occ.term == F.col("word"), "left_anti")
     return occ.select(*cols, "term")
 
 
@@ -148,11 +152,14 @@ def stopword_occurrences(docs: DataFrame, stop: StopList) -> DataFrame:
     """``word, n``: how many raw token occurrences each stop entry matches.
 
     Tokens are counted before any removal; entries that never match get 0.
-    Occurrences meet the stop list in a hash semi-join and are then counted
-    with map-side partial aggregation, so a hot word costs one row per task.
-    """
+    Occurrences are narrowed to stop words first (a hash-set test for a
+    bounded list, a semi-join otherwise) and counted with map-side partial
+    aggregation, so a hot word costs one row per task."""
     occ = raw_occurrences(docs.select("doc_id", "text")).where(is_piece(F.col("term")))
-    counts = occ.join(stop.side(), occ.term == F.col("word"), "left_semi") \
-        .groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    if stop.is_small:
+        hits = occ.where(F.col("term").isin(stop.literal()))
+    else:
+        hits = occ.join(stop.words, occ.term == F.col("word"), "left_semi")
+    counts = hits.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     return (stop.words.join(counts, stop.words.word == counts.term, "left")
             .select("word", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))

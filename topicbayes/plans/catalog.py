@@ -139,7 +139,8 @@ def training_set_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return model.vocabulary_size(model.term_class_counts(_labelled(t), t.stoplist()))
+    matrix = model.term_class_matrix(_labelled(t), t.stoplist(), DEFAULT_CATEGORIES)
+    return matrix.agg(F.count(F.lit(1)).cast("bigint").alias("vocab_size"))
 
 
 def training_log_priors(spark: SparkSession, folder: str) -> DataFrame:

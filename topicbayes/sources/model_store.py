@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from topicbayes.functions.text import normalise_categories
 from topicbayes.operators.labels import labelled_documents
 from topicbayes.operators.model import (MODEL_BROADCAST_TERMS, ClassStat,
-                                        NaiveBayesModel, class_document_counts,
-                                        fit_counts, term_class_counts, train)
+                                        NaiveBayesModel, class_document_counts, fit,
+                                        long_to_matrix, term_class_counts, train)
+from topicbayes.plans.storage import materialize
 from topicbayes.operators.tokens import StopList
 
 
@@ -82,8 +83,9 @@ def load_model(spark: SparkSession, folder: str,
     stats = tuple(sorted((ClassStat(r.label, int(r.n_docs), int(r.n_tokens)) for r in classes),
                          key=lambda c: c.label))
     stop = StopList(spark.read.parquet(f"{folder}/stopwords")) if meta["has_stopwords"] else None
-    return NaiveBayesModel(terms, stats, int(meta["vocab_size"]),
-                           tuple(meta["categories"]), stop, broadcast_terms)
+    cats = tuple(meta["categories"])
+    matrix = materialize(long_to_matrix(terms, cats))
+    return NaiveBayesModel(matrix, cats, stats, int(meta["vocab_size"]), stop, broadcast_terms)
 
 
 def merge_batch(spark: SparkSession, folder: str, docs: DataFrame, topics: DataFrame,
@@ -102,7 +104,7 @@ def merge_batch(spark: SparkSession, folder: str, docs: DataFrame, topics: DataF
     cats = tuple(meta["categories"])
     stop = StopList(spark.read.parquet(f"{folder}/stopwords")) if meta["has_stopwords"] else None
     labelled = labelled_documents(docs, topics, cats)
-    new_terms = term_class_counts(labelled, stop)
+    new_terms = term_class_counts(labelled, stop, cats)
     new_docs = class_document_counts(labelled)
     terms = (spark.read.parquet(f"{folder}/terms/v={v}").unionByName(new_terms)
              .groupBy("term", "label").agg(F.sum("n").cast("bigint").alias("n")))
@@ -112,7 +114,7 @@ def merge_batch(spark: SparkSession, folder: str, docs: DataFrame, topics: DataF
     nv = v + 1
     terms.write.mode("overwrite").parquet(f"{folder}/terms/v={nv}")
     merged_terms = spark.read.parquet(f"{folder}/terms/v={nv}")
-    model = fit_counts(merged_terms, n_docs, cats, stop)
+    model = fit(materialize(long_to_matrix(merged_terms, cats)), n_docs, cats, stop)
     classes = spark.createDataFrame([(c.label, c.n_docs, c.n_tokens) for c in model.classes],
                                     "label string, n_docs bigint, n_tokens bigint")
     classes.write.mode("overwrite").parquet(f"{folder}/classes/v={nv}")
@@ -128,7 +130,7 @@ def merge_batch(spark: SparkSession, folder: str, docs: DataFrame, topics: DataF
 def train_and_save(docs: DataFrame, topics: DataFrame, folder: str,
                    stop: StopList | None = None,
                    categories: Iterable[str] | None = None) -> NaiveBayesModel:
-    """Train a model, write it to ``folder`` and return it read back."""
+    """Train a model, write it to ``folder`` and return it."""
     model = train(docs, topics, stop, normalise_categories(categories))
     save_model(model, folder)
-    return load_model(docs.sparkSession, folder)
+    return model
