@@ -1,8 +1,10 @@
 """End-to-end jobs built from the operators.
 
 Each job takes DataFrames or paths and returns DataFrames; nothing here reads
-a fixed folder. Jobs that loop (folds, training sizes, chunks) submit one
-Spark job per step; the loop runs over a handful of steps, never over rows.
+a fixed folder. Cross-validation and learning curves train all their models
+in one pass (see ``operators.family``). The chunked classifier submits one
+Spark job per chunk on purpose, so each chunk commits on its own; that loop
+runs over a handful of chunks, never over rows.
 """
 
 from __future__ import annotations
@@ -13,8 +15,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicbayes.functions.text import normalise_categories
+from topicbayes.functions.text import is_hit, normalise_categories
 from topicbayes.operators.evaluation import accuracy, accuracy_of, grade_predictions
+from topicbayes.operators.family import predict_family, train_family
 from topicbayes.operators.labels import labelled_documents
 from topicbayes.operators.model import NaiveBayesModel, train
 from topicbayes.operators.scoring import predict
@@ -43,39 +46,63 @@ def holdout_evaluation(docs: DataFrame, topics: DataFrame, stop: StopList | None
                                   topics, stop)
 
 
+def _accuracy_per_model(preds: DataFrame, gold: DataFrame, n_models: int) -> DataFrame:
+    """``model, correct, total, accuracy, accuracy_pct`` for models 0..n-1,
+    every model present, from one aggregation over the graded rows."""
+    graded = preds.join(gold.select("doc_id", "raw_labels"), "doc_id", "inner").select(
+        "model", is_hit(F.col("label"), F.col("raw_labels")).alias("hit"))
+    aggs = []
+    for m in range(n_models):
+        aggs += [F.count_if((F.col("model") == m) & F.col("hit")).alias(f"c{m}"),
+                 F.count_if(F.col("model") == m).alias(f"t{m}")]
+    items = [F.struct(F.lit(m).alias("model"), F.col(f"c{m}").cast("bigint").alias("correct"),
+                      F.col(f"t{m}").cast("bigint").alias("total"))
+             for m in range(n_models)]
+    rows = graded.agg(*aggs).select(F.explode(F.array(*items)).alias("x")).select("x.*")
+    acc = F.try_divide(F.col("correct").cast("double"), F.col("total").cast("double"))
+    return rows.select("model", "correct", "total", acc.alias("accuracy"),
+                       (acc * F.lit(100.0)).alias("accuracy_pct"))
+
+
 def cross_validated_accuracy(docs: DataFrame, topics: DataFrame, stop: StopList | None,
-                             folds: int = 5) -> DataFrame:
+                             folds: int = 5,
+                             categories: Iterable[str] | None = None) -> DataFrame:
     """``fold, correct, total, accuracy, accuracy_pct``: fold f holds the rows
     with ``pmod(doc_id, folds) = f``; each fold is graded by a model trained
-    on the other folds."""
-    fold = F.pmod(F.col("doc_id"), F.lit(folds))
-    rows = []
-    for f in range(folds):
-        acc = train_predict_evaluate(docs.where(fold != f), topics, docs.where(fold == f),
-                                     topics, stop)
-        rows.append(acc.select(F.lit(f).cast("int").alias("fold"), "*"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    on the other folds.
+
+    All fold models come from one counting pass and one scoring pass: every
+    training document is scored by the model that did not see it."""
+    cats = normalise_categories(categories)
+    fold = F.pmod(F.col("doc_id"), F.lit(folds)).cast("int")
+    labelled = labelled_documents(docs, topics, cats).withColumn("grp", fold)
+    groups = [frozenset(g for g in range(folds) if g != f) for f in range(folds)]
+    family = train_family(labelled, stop, cats, groups)
+    preds = predict_family(family, docs.select("doc_id", "text").withColumn("grp", fold),
+                           selector=F.col("model") == F.col("grp"))
+    return (_accuracy_per_model(preds, topics, folds)
+            .select(F.col("model").cast("int").alias("fold"), "correct", "total", "accuracy",
+                    "accuracy_pct"))
 
 
 def learning_curve(train_docs: DataFrame, train_topics: DataFrame, test_docs: DataFrame,
                    gold: DataFrame, stop: StopList | None,
-                   sizes: Sequence[int] = (1, 2, 4, 8), buckets: int = 8) -> DataFrame:
+                   sizes: Sequence[int] = (1, 2, 4, 8), buckets: int = 8,
+                   categories: Iterable[str] | None = None) -> DataFrame:
     """``k, n_train, correct, total, accuracy, accuracy_pct``: the model for k
-    is trained on ``pmod(doc_id, buckets) < k``."""
-    rows = []
-    for k in sizes:
-        part = train_docs.where(F.pmod(F.col("doc_id"), F.lit(buckets)) < k)
-        model = train(part, train_topics, stop)
-        acc = accuracy(predict(model, test_docs), gold)
-        rows.append(acc.select(F.lit(k).cast("int").alias("k"),
-                               F.lit(model.total_docs).cast("bigint").alias("n_train"), "*"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    is trained on ``pmod(doc_id, buckets) < k``. All models are counted in one
+    pass over the training corpus and score the test set in one pass."""
+    cats = normalise_categories(categories)
+    bucket = F.pmod(F.col("doc_id"), F.lit(buckets)).cast("int")
+    labelled = labelled_documents(train_docs, train_topics, cats).withColumn("grp", bucket)
+    family = train_family(labelled, stop, cats, [frozenset(range(k)) for k in sizes])
+    preds = predict_family(family, test_docs.select("doc_id", "text"))
+    acc = _accuracy_per_model(preds, gold, len(sizes))
+    sizes_df = test_docs.sparkSession.createDataFrame(
+        [(m, k, family.members[m].total_docs) for m, k in enumerate(sizes)],
+        "model int, k int, n_train bigint")
+    return (acc.join(F.broadcast(sizes_df), "model")
+            .select("k", "n_train", "correct", "total", "accuracy", "accuracy_pct"))
 
 
 def stoplist_ablation(train_docs: DataFrame, train_topics: DataFrame, test_docs: DataFrame,
