@@ -248,9 +248,8 @@ def term_log_likelihoods(model: NaiveBayesModel) -> DataFrame:
 def document_lengths_by_class(labelled: DataFrame, stop: StopList | None) -> DataFrame:
     """``label, n_docs, min_tokens, max_tokens, mean_tokens`` over retained
     documents, each counted once per distinct label."""
-    lens = token_lists(labelled.select("doc_id", "text"), stop)
-    per_doc = labelled.select("doc_id", "labels").join(
-        lens.select("doc_id", F.size("tokens").alias("len")), "doc_id")
+    per_doc = token_lists(labelled, stop, keep=("labels",)).select(
+        "labels", F.size("tokens").alias("len"))
     return (per_doc.select(F.explode(F.array_distinct("labels")).alias("label"), "len")
             .groupBy("label")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_docs"),

@@ -97,8 +97,9 @@ def token_occurrences(docs: DataFrame, stop: StopList | None,
 
 
 def token_lists(docs: DataFrame, stop: StopList | None,
-                drop_numbers: bool = True) -> DataFrame:
-    """``doc_id, tokens``: the cleaned token list of every document.
+                drop_numbers: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, tokens`` (and the ``keep`` columns): the cleaned token list of
+    every document.
 
     With a small stop list this is one narrow map over the input. A long stop
     list is removed with a join, and the surviving occurrences are put back
@@ -106,14 +107,14 @@ def token_lists(docs: DataFrame, stop: StopList | None,
     """
     if stop is None or stop.is_small:
         words = stop.literal() if stop is not None else None
-        return docs.select("doc_id", clean_token_array(F.col("text"), words,
-                                                       drop_numbers).alias("tokens"))
+        return docs.select("doc_id", *keep, clean_token_array(F.col("text"), words,
+                                                              drop_numbers).alias("tokens"))
     occ = token_occurrences(docs, stop, drop_numbers=drop_numbers, with_pos=True)
     bags = (occ.groupBy("doc_id")
             .agg(F.sort_array(F.collect_list(F.struct("raw_pos", "term"))).alias("s"))
             .select("doc_id", F.col("s.term").alias("tokens")))
-    return (docs.select("doc_id").join(bags, "doc_id", "left")
-            .select("doc_id", F.coalesce("tokens", F.array().cast("array<string>"))
+    return (docs.select("doc_id", *keep).join(bags, "doc_id", "left")
+            .select("doc_id", *keep, F.coalesce("tokens", F.array().cast("array<string>"))
                     .alias("tokens")))
 
 

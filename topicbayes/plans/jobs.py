@@ -15,13 +15,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicbayes.functions.text import is_hit, normalise_categories
+from topicbayes.functions.text import is_hit, normalise_categories, parse_label_array
 from topicbayes.operators.evaluation import accuracy, accuracy_of, grade_predictions
 from topicbayes.operators.family import predict_family, train_family
 from topicbayes.operators.labels import labelled_documents
 from topicbayes.operators.model import NaiveBayesModel, train
 from topicbayes.operators.scoring import predict
-from topicbayes.operators.tokens import StopList
+from topicbayes.operators.tokens import StopList, token_lists
 from topicbayes.sources.lines import load_stopwords, read_line_table
 from topicbayes.sources.sinks import read_label_file, write_label_file
 
@@ -209,12 +209,11 @@ def training_input_report(docs: DataFrame, topics: DataFrame, stop: StopList | N
                           categories: Iterable[str] | None = None) -> DataFrame:
     """One row of counts on how documents and label lines pair up and how many
     survive cleaning, from one full outer join on doc_id."""
-    from topicbayes.functions.text import clean_token_array, parse_label_array
     cats = normalise_categories(categories)
-    words = stop.literal() if stop is not None else None
-    d = docs.select("doc_id", F.lit(True).alias("has_doc"), F.col("text").isNull()
-                    .alias("null_text"),
-                    (F.size(clean_token_array(F.col("text"), words)) == 0).alias("no_tokens"))
+    lists = token_lists(docs.select("doc_id", "text"), stop)
+    d = (docs.select("doc_id", F.col("text").isNull().alias("null_text"))
+         .join(lists.select("doc_id", (F.size("tokens") == 0).alias("no_tokens")), "doc_id")
+         .select("doc_id", F.lit(True).alias("has_doc"), "null_text", "no_tokens"))
     t = topics.select("doc_id", F.lit(True).alias("has_topic"),
                       (F.size(parse_label_array(F.col("raw_labels"), cats)) == 0)
                       .alias("no_target"))
