@@ -59,23 +59,37 @@ def is_piece(token: Column) -> Column:
     return token != F.lit("")
 
 
-def clean_token_array(text: Column, stopwords: Iterable[str] | None,
+def sql_string(value: str) -> str:
+    """``value`` as a Spark SQL string literal (backslashes and quotes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def not_in_sql(column: str, words: Iterable[str]) -> str:
+    """SQL for "``column`` is not one of ``words``"; Spark turns the list into
+    a hash set. Built as one expression string, so a long list costs one
+    call to the JVM rather than one per entry."""
+    values = sorted(set(words))
+    if not values:
+        return "true"
+    return f"NOT ({column} IN ({', '.join(sql_string(v) for v in values)}))"
+
+
+def clean_token_array(text: str, stopwords: Iterable[str] | None,
                       drop_numbers: bool = True) -> Column:
-    """The cleaned token list of ``text`` as an ``array<string>``.
+    """The cleaned token list of the string column named ``text`` as an
+    ``array<string>``.
 
     Tokens keep their order and repeats. ``stopwords`` must already be
     lower-cased; it is compiled into the plan as a hash set, so callers pass a
     list whose size they have checked (see ``operators.tokens.StopList``).
     """
-    words = sorted(set(stopwords)) if stopwords else []
-
-    def keep(t: Column) -> Column:
-        cond = is_word(t) if drop_numbers else is_piece(t)
-        if words:
-            cond = cond & ~t.isin(words)
-        return cond
-
-    return F.filter(raw_pieces(text), keep)
+    conds = ["t <> ''"]
+    if drop_numbers:
+        conds.append(f"NOT (t RLIKE {sql_string(NUMERIC_TOKEN)})")
+    if stopwords:
+        conds.append(not_in_sql("t", stopwords))
+    return F.expr(f"filter(split(lower(coalesce({text}, '')), {sql_string(WHITESPACE_RUN)}, -1), "
+                  f"t -> {' AND '.join(conds)})")
 
 
 def parse_label_array(raw_labels: Column, categories: Iterable[str]) -> Column:

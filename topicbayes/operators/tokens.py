@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicbayes.functions.text import (clean_token_array, is_piece, is_word,
-                                       raw_pieces)
+                                       not_in_sql, raw_pieces)
 
 # A stop list up to this many distinct entries is compiled into the plan as
 # a literal hash set; longer lists are joined.
@@ -65,9 +65,10 @@ class StopList:
             raise ValueError("stop list too long to inline")
         return list(self._values)
 
-    def keeps(self, term):
-        """A predicate keeping terms that are not stop words (small lists)."""
-        return ~term.isin(self.literal())
+    def keeps(self, column: str = "term"):
+        """A predicate keeping values of ``column`` that are not stop words
+        (small lists only)."""
+        return F.expr(not_in_sql(column, self.literal()))
 
 
 def raw_occurrences(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -90,7 +91,7 @@ def token_occurrences(docs: DataFrame, stop: StopList | None,
     occ = raw_occurrences(docs, keep)
     occ = occ.where(is_word(F.col("term")) if drop_numbers else is_piece(F.col("term")))
     if stop is not None and stop.is_small:
-        occ = occ.where(stop.keeps(F.col("term")))
+        occ = occ.where(stop.keeps("term"))
     elif stop is not None:
         occ = occ.join(stop.words, occ.term == F.col("word"), "left_anti")
     return occ.select(*cols, "term")
@@ -107,7 +108,7 @@ def token_lists(docs: DataFrame, stop: StopList | None,
     """
     if stop is None or stop.is_small:
         words = stop.literal() if stop is not None else None
-        return docs.select("doc_id", *keep, clean_token_array(F.col("text"), words,
+        return docs.select("doc_id", *keep, clean_token_array("text", words,
                                                               drop_numbers).alias("tokens"))
     occ = token_occurrences(docs, stop, drop_numbers=drop_numbers, with_pos=True)
     bags = (occ.groupBy("doc_id")
@@ -143,7 +144,7 @@ def unscorable_documents(docs: DataFrame, stop: StopList | None) -> DataFrame:
     n_raw = F.size(F.filter(pieces, is_piece)).cast("bigint").alias("n_raw_tokens")
     if stop is None or stop.is_small:
         words = stop.literal() if stop is not None else None
-        return (docs.where(F.size(clean_token_array(F.col("text"), words)) == 0)
+        return (docs.where(F.size(clean_token_array("text", words)) == 0)
                 .select("doc_id", n_raw))
     empty = token_lists(docs, stop).where(F.size("tokens") == 0).select("doc_id")
     return docs.join(empty, "doc_id", "left_semi").select("doc_id", n_raw)
@@ -158,7 +159,7 @@ def stopword_occurrences(docs: DataFrame, stop: StopList) -> DataFrame:
     aggregation, so a hot word costs one row per task."""
     occ = raw_occurrences(docs.select("doc_id", "text")).where(is_piece(F.col("term")))
     if stop.is_small:
-        hits = occ.where(F.col("term").isin(stop.literal()))
+        hits = occ.where(~stop.keeps("term"))
     else:
         hits = occ.join(stop.words, occ.term == F.col("word"), "left_semi")
     counts = hits.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
