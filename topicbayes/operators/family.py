@@ -7,6 +7,10 @@ model, each document carries its group number and the tokens are counted once
 per (term, group); a model's count of a term is the sum over its groups. The
 result is one term matrix with a count column per (model, category), and one
 scoring pass computes every model's per-class sums for every document.
+
+A model with a stop list and one without share the counts of every non-stop
+term, so that pair is counted once without the list, with a per-term stop
+flag the first model uses to leave stop words out.
 """
 
 from __future__ import annotations
@@ -144,3 +148,84 @@ def predict_family(family: ModelFamily, docs: DataFrame,
     if selector is not None:
         out = out.where(selector)
     return out.select("doc_id", "model", "label", "log_score")
+
+
+def _flag_stop_words(occ: DataFrame, stop: StopList) -> DataFrame:
+    """Add ``is_stop`` to token occurrences (a hash-set test for a bounded
+    list, a join on the term otherwise)."""
+    if stop.is_small:
+        return occ.withColumn("is_stop", ~stop.keeps("term"))
+    flagged = occ.join(stop.words.withColumnRenamed("word", "term")
+                       .withColumn("hit", F.lit(True)), "term", "left")
+    return flagged.withColumn("is_stop", F.col("hit").isNotNull()).drop("hit")
+
+
+def train_stop_pair(labelled: DataFrame, stop: StopList, categories: tuple[str, ...],
+                    broadcast_terms: int = MODEL_BROADCAST_TERMS) -> ModelFamily:
+    """Model 0 uses the stop list, model 1 does not; one counting pass.
+
+    The matrix holds every term's counts and its ``is_stop`` flag."""
+    c = len(categories)
+    flags = [F.array_contains("labels", cat).cast("int").alias(f"f{i}")
+             for i, cat in enumerate(categories)]
+    docs = labelled.select("doc_id", "text", *flags)
+    occ = token_occurrences(docs, None, keep=tuple(f"f{i}" for i in range(c)))
+    occ = _flag_stop_words(occ, stop)
+    matrix = materialize(occ.groupBy("term").agg(
+        F.max("is_stop").alias("is_stop"),
+        *[F.sum(f"f{i}").cast("bigint").alias(f"n{i}") for i in range(c)]))
+    keep = ~F.col("is_stop")
+    totals = matrix.agg(
+        F.count_if(keep).alias("v0"), F.count(F.lit(1)).alias("v1"),
+        *[F.sum(F.when(keep, F.col(f"n{i}"))).alias(f"t0_{i}") for i in range(c)],
+        *[F.sum(f"n{i}").alias(f"t1_{i}") for i in range(c)]).first()
+    d = {r.label: r.n for r in labelled.select(F.explode("labels").alias("label"))
+         .groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    members = []
+    for m in range(2):
+        classes = tuple(ClassStat(cat, int(d[cat]), int(totals[f"t{m}_{i}"] or 0))
+                        for i, cat in enumerate(categories) if d.get(cat, 0) > 0)
+        vocab = int(totals[f"v{m}"] or 0)
+        if not vocab:
+            raise ValueError(f"empty vocabulary for model {m}")
+        members.append(Member(frozenset(), classes, vocab))
+    return ModelFamily(matrix, categories, tuple(members), stop, broadcast_terms)
+
+
+def predict_stop_pair(family: ModelFamily, docs: DataFrame) -> DataFrame:
+    """``doc_id, model, label, log_score`` for both models of
+    ``train_stop_pair``; a story whose tokens are all stop words gets no row
+    under model 0."""
+    c = len(family.categories)
+    occ = _flag_stop_words(token_occurrences(docs.select("doc_id", "text"), None),
+                           family.stop)
+    weights = family.matrix.select("term", *[F.log1p(F.col(f"n{i}").cast("double"))
+                                             .alias(f"w{i}") for i in range(c)])
+    keep = ~F.col("is_stop")
+    if family.n_terms <= family.broadcast_terms:
+        joined = occ.join(F.broadcast(weights), "term", "left").withColumn("tf", F.lit(1))
+    else:
+        bags = occ.groupBy("doc_id", "term", "is_stop").agg(F.count(F.lit(1)).alias("tf"))
+        joined = bags.join(weights, "term", "left")
+    w = [F.col("tf") * F.coalesce(F.col(f"w{i}"), F.lit(0.0)) for i in range(c)]
+    sums = joined.groupBy("doc_id").agg(
+        *[F.sum(F.when(keep, w[i])).alias(f"s0_{i}") for i in range(c)],
+        *[F.sum(w[i]).alias(f"s1_{i}") for i in range(c)],
+        F.coalesce(F.sum(F.when(keep, F.col("tf"))), F.lit(0)).alias("l0"),
+        F.sum("tf").alias("l1"))
+    bests = []
+    for m, member in enumerate(family.members):
+        cands = []
+        for cl in member.classes:
+            i = family.categories.index(cl.label)
+            score = (F.lit(member.log_prior(cl)) - F.col(f"l{m}") * F.lit(member.log_denominator(cl))
+                     + F.coalesce(F.col(f"s{m}_{i}"), F.lit(0.0)))
+            cands.append(F.struct(F.round(score, SCORE_DECIMALS).alias("r"),
+                                  F.lit(cl.label).alias("label"), score.alias("score")))
+        best = cands[0] if len(cands) == 1 else F.greatest(*cands)
+        bests.append(F.struct(F.lit(m).alias("model"), (F.col(f"l{m}") > 0).alias("scored"),
+                              best.alias("b")))
+    return (sums.select("doc_id", F.explode(F.array(*bests)).alias("x"))
+            .where(F.col("x.scored"))
+            .select("doc_id", F.col("x.model").alias("model"), F.col("x.b.label").alias("label"),
+                    F.col("x.b.score").alias("log_score")))

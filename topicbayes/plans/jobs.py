@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from topicbayes.functions.text import is_hit, normalise_categories, parse_label_array
 from topicbayes.operators.evaluation import accuracy, accuracy_of, grade_predictions
-from topicbayes.operators.family import predict_family, train_family
+from topicbayes.operators.family import (predict_family, predict_stop_pair, train_family,
+                                         train_stop_pair)
 from topicbayes.operators.labels import labelled_documents
 from topicbayes.operators.model import NaiveBayesModel, train
 from topicbayes.operators.scoring import predict
@@ -106,13 +107,22 @@ def learning_curve(train_docs: DataFrame, train_topics: DataFrame, test_docs: Da
 
 
 def stoplist_ablation(train_docs: DataFrame, train_topics: DataFrame, test_docs: DataFrame,
-                      gold: DataFrame, stop: StopList) -> DataFrame:
+                      gold: DataFrame, stop: StopList,
+                      categories: Iterable[str] | None = None) -> DataFrame:
     """``use_stoplist, correct, total, accuracy, accuracy_pct`` with and
-    without the stop list."""
-    with_stop = train_predict_evaluate(train_docs, train_topics, test_docs, gold, stop)
-    without = train_predict_evaluate(train_docs, train_topics, test_docs, gold, None)
-    return (with_stop.select(F.lit(True).alias("use_stoplist"), "*")
-            .unionByName(without.select(F.lit(False).alias("use_stoplist"), "*")))
+    without the stop list, in training and prediction alike.
+
+    Both models count the same non-stop terms, so the corpus is counted once
+    without the stop list, with a per-term stop flag; the model with the
+    list leaves flagged terms out of its sums, lengths, T and V. One scoring
+    pass gives both predictions."""
+    cats = normalise_categories(categories)
+    labelled = labelled_documents(train_docs, train_topics, cats)
+    family = train_stop_pair(labelled, stop, cats)
+    preds = predict_stop_pair(family, test_docs.select("doc_id", "text"))
+    return (_accuracy_per_model(preds, gold, 2)
+            .select((F.col("model") == 0).alias("use_stoplist"), "correct", "total",
+                    "accuracy", "accuracy_pct"))
 
 
 def classify_files(spark: SparkSession, train_text: str | Sequence[str],
