@@ -124,3 +124,18 @@ def test_term_count_stream_matches_batch(spark, tables):
     lab = labelled_documents(tables.train_docs, tables.train_topics)
     want = sorted(tuple(r) for r in model.term_class_counts(lab, tables.stoplist()).collect())
     assert got == want
+
+
+def test_accuracy_claim_report_against_brute_force(spark, tables, trained):
+    from topicbayes.plans import catalog
+    rows = {r.gold: r for r in catalog.accuracy_against_claim(spark, data_folder("sf0.01"))
+            .collect()}
+    preds = {r.doc_id: r.label for r in scoring.predict(trained, tables.test_docs).collect()}
+    gold = {r.doc_id: r.raw_labels for r in tables.test_topics.collect()}
+    pairs = [(preds[d], gold[d]) for d in preds if d in gold]
+    strict = sum(1 for p, g in pairs if g is not None and p in g.split(","))
+    lenient = sum(1 for p, g in pairs
+                  if p in [x.strip() for x in (g or "").upper().split(",")])
+    assert (rows["as_written"].correct, rows["as_written"].total) == (strict, len(pairs))
+    assert (rows["normalised"].correct, rows["normalised"].total) == (lenient, len(pairs))
+    assert rows["as_written"].meets_claim == (100.0 * strict / len(pairs) > 95.0)

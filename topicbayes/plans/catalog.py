@@ -372,7 +372,7 @@ def accuracy_against_claim(spark: SparkSession, folder: str) -> DataFrame:
     strict = evaluation.accuracy(preds, t.test_topics)
     lenient_gold = t.test_topics.select(
         "doc_id", F.array_join(F.transform(F.split(F.upper(F.coalesce("raw_labels", F.lit(""))),
-                                                   ","), F.trim), ",").alias("raw_labels"))
+                                                   ","), lambda x: F.trim(x)), ",").alias("raw_labels"))
     lenient = evaluation.accuracy(preds, lenient_gold)
     return (strict.select(F.lit("as_written").alias("gold"), "*")
             .unionByName(lenient.select(F.lit("normalised").alias("gold"), "*"))
