@@ -285,3 +285,15 @@ def test_classify_files_reproduces_table_job(spark, tmp_path, corpus):
     assert (acc.correct, acc.total) == (3, 5)
     labels = [r.label for r in read_label_file(spark, out).orderBy("line_no").collect()]
     assert labels == ["MCAT", "GCAT", "ECAT", "ECAT", "CCAT", "MCAT"]
+
+
+def test_label_parts_keep_order(spark, tmp_path):
+    from topicbayes.sources.sinks import read_label_file, write_label_parts
+    preds = spark.range(0, 2000).select(
+        F.col("id").alias("doc_id"), (F.col("id") % 7).cast("string").alias("label"),
+        F.lit(0.0).alias("log_score")).repartition(5)
+    out = str(tmp_path / "parts")
+    write_label_parts(preds, out)
+    back = read_label_file(spark, out)
+    assert back.count() == 2000
+    assert back.where(F.col("label") != (F.col("line_no") % 7).cast("string")).count() == 0

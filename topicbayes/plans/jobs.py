@@ -24,7 +24,7 @@ from topicbayes.operators.model import NaiveBayesModel, train
 from topicbayes.operators.scoring import predict
 from topicbayes.operators.tokens import StopList, token_lists
 from topicbayes.sources.lines import load_stopwords, read_line_table
-from topicbayes.sources.sinks import read_label_file, write_label_file
+from topicbayes.sources.sinks import read_label_file, write_label_file, write_label_parts
 
 ACCURACY_SCHEMA = "correct bigint, total bigint, accuracy double, accuracy_pct double"
 
@@ -130,7 +130,7 @@ def classify_files(spark: SparkSession, train_text: str | Sequence[str],
                    gold: str | Sequence[str] | None = None, output: str | None = None,
                    stopwords: str | Sequence[str] | None = None,
                    categories: Iterable[str] | None = None,
-                   keep_empty: bool = False) -> DataFrame | None:
+                   keep_empty: bool = False, single_file: bool = True) -> DataFrame | None:
     """The line-file classifier: train on aligned document and label files,
     classify the test lines, then report accuracy against ``gold`` and/or
     write one label per line to ``output``.
@@ -138,7 +138,8 @@ def classify_files(spark: SparkSession, train_text: str | Sequence[str],
     Line i of a document file pairs with line i of its label file, counting
     across files in path order. Returns the accuracy row when ``gold`` is
     given (and prints it as a percentage), otherwise None. Asking for neither
-    is an error, as is an existing ``output``.
+    is an error, as is an existing ``output``. ``single_file=False`` writes
+    the same lines as ordered part files, for outputs too large for one task.
     """
     if gold is None and output is None:
         raise ValueError("give a gold label file, an output path, or both")
@@ -156,7 +157,7 @@ def classify_files(spark: SparkSession, train_text: str | Sequence[str],
         print(f"accuracy: {pct}% ({row.correct} of {row.total})")
         result = spark.createDataFrame([tuple(row)], ACCURACY_SCHEMA)
     if output is not None:
-        write_label_file(preds, output)
+        (write_label_file if single_file else write_label_parts)(preds, output)
     return result
 
 
