@@ -1,5 +1,7 @@
 """Jobs with state or approximation, checked against exact recomputation."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,3 +141,39 @@ def test_accuracy_claim_report_against_brute_force(spark, tables, trained):
     assert (rows["as_written"].correct, rows["as_written"].total) == (strict, len(pairs))
     assert (rows["normalised"].correct, rows["normalised"].total) == (lenient, len(pairs))
     assert rows["as_written"].meets_claim == (100.0 * strict / len(pairs) > 95.0)
+
+
+def test_family_scoring_paths_agree(spark, tables):
+    from topicbayes.operators import family as fam
+    from topicbayes.functions.text import DEFAULT_CATEGORIES
+    fold = F.pmod(F.col("doc_id"), F.lit(3)).cast("int")
+    lab = labelled_documents(tables.train_docs, tables.train_topics).withColumn("grp", fold)
+    groups = [frozenset({1, 2}), frozenset({0, 2}), frozenset({0, 1})]
+    family = fam.train_family(lab, tables.stoplist(), DEFAULT_CATEGORIES, groups)
+    docs = tables.test_docs.select("doc_id", "text")
+
+    def rows(f):
+        return sorted((r.doc_id, r.model, r.label, r.log_score)
+                      for r in fam.predict_family(f, docs).collect())
+
+    def same(xs, ys):
+        assert len(xs) == len(ys)
+        for x, y in zip(xs, ys):
+            assert x[:-1] == y[:-1] and math.isclose(x[-1], y[-1], rel_tol=1e-12)
+
+    wide = rows(family)
+    family.broadcast_terms = 0
+    same(rows(family), wide)
+    for m, g in enumerate(groups):
+        single = model.train(tables.train_docs.where(fold.isin(list(g))), tables.train_topics,
+                             tables.stoplist())
+        got = [(d, lab_, s) for d, mm, lab_, s in wide if mm == m]
+        want = sorted((r.doc_id, r.label, r.log_score)
+                      for r in scoring.predict(single, docs).collect())
+        same(got, want)
+
+    pair = fam.train_stop_pair(lab, tables.stoplist(), DEFAULT_CATEGORIES)
+    a = sorted(tuple(r) for r in fam.predict_stop_pair(pair, docs).collect())
+    pair.broadcast_terms = 0
+    b = sorted(tuple(r) for r in fam.predict_stop_pair(pair, docs).collect())
+    assert [(x[0], x[1], x[2]) for x in a] == [(x[0], x[1], x[2]) for x in b]
