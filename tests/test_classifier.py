@@ -297,3 +297,12 @@ def test_label_parts_keep_order(spark, tmp_path):
     back = read_label_file(spark, out)
     assert back.count() == 2000
     assert back.where(F.col("label") != (F.col("line_no") % 7).cast("string")).count() == 0
+
+
+def test_cluster_settings_scale_with_input():
+    from topicbayes.plans.session import cluster_conf, shuffle_partitions_for
+    assert shuffle_partitions_for(0, 8) == 8
+    assert shuffle_partitions_for(100 * 2**40, 8000) == 800 * 1024
+    conf = cluster_conf(10 * 2**30, 64)
+    assert conf["spark.sql.shuffle.partitions"] == "80"
+    assert conf["spark.sql.adaptive.enabled"] == "true"
