@@ -306,3 +306,26 @@ def test_cluster_settings_scale_with_input():
     conf = cluster_conf(10 * 2**30, 64)
     assert conf["spark.sql.shuffle.partitions"] == "80"
     assert conf["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_command_line(spark, tmp_path, capsys):
+    from topicbayes.__main__ import main, parse_args
+    from topicbayes.sources.sinks import read_label_file
+
+    def lines(name, values):
+        p = tmp_path / name
+        p.write_text("\n".join(values) + "\n")
+        return str(p)
+
+    x = lines("x.txt", [t for _, t, _ in TRAIN])
+    y = lines("y.txt", [lab or "" for _, _, lab in TRAIN[:8]])
+    xs = lines("xs.txt", [t for _, t in TEST])
+    ys = lines("ys.txt", [g for _, g in GOLD])
+    stop = lines("stop.txt", STOP)
+    out = str(tmp_path / "cli-out")
+    main(["-x", x, "-y", y, "-xs", xs, "-ys", ys, "-o", out, "-stop", stop])
+    assert "accuracy: 60.0000% (3 of 5)" in capsys.readouterr().out
+    labels = [r.label for r in read_label_file(spark, out).orderBy("line_no").collect()]
+    assert labels == ["MCAT", "GCAT", "ECAT", "ECAT", "CCAT", "MCAT"]
+    with pytest.raises(SystemExit):
+        parse_args(["-x", x, "-y", y, "-xs", xs])
