@@ -44,8 +44,16 @@ class StopList:
         self._probed = False
 
     @classmethod
-    def from_values(cls, spark: SparkSession, values: Iterable[str]) -> "StopList":
-        return cls(spark.createDataFrame([(v,) for v in values], "word string"))
+    def from_values(cls, spark: SparkSession, values: Iterable[str],
+                    limit: int = STOPLIST_BROADCAST_LIMIT) -> "StopList":
+        """A stop list from Python strings. ASCII entries are lower-cased here
+        and need no probe; other entries are lower-cased by Spark."""
+        values = [v for v in values if v is not None]
+        stop = cls(spark.createDataFrame([(v,) for v in values], "word string"), limit)
+        if all(v.isascii() for v in values) and len(set(values)) <= limit:
+            stop._values = sorted({v.lower() for v in values})
+            stop._probed = True
+        return stop
 
     def _probe(self) -> None:
         if not self._probed:
