@@ -8,6 +8,7 @@ from topicbayes.operators.evaluation import accuracy, grade_predictions
 from topicbayes.operators.model import NaiveBayesModel, train
 from topicbayes.operators.scoring import predict
 from topicbayes.operators.tokens import StopList
+from topicbayes.plans.jobs import classify_files
 
 __all__ = ["DEFAULT_CATEGORIES", "NaiveBayesModel", "StopList", "accuracy",
-           "grade_predictions", "predict", "train"]
+           "classify_files", "grade_predictions", "predict", "train"]
