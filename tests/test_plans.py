@@ -64,3 +64,13 @@ def test_label_counts_read_only_labels(spark, tables):
     from topicbayes.operators.labels import label_code_frequencies
     plan = plan_of(label_code_frequencies(tables.train_topics))
     assert "ReadSchema: struct<doc_id:bigint,raw_labels:string>" in plan
+
+
+def test_spread_only_repartitions_narrow_inputs(spark):
+    from topicbayes.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 2).withColumnRenamed("id", "doc_id")
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1).withColumnRenamed("id", "doc_id")
+    spread_plan = plan_of(spread(narrow))
+    assert "Exchange hashpartitioning(doc_id" in spread_plan
