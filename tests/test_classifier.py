@@ -329,3 +329,19 @@ def test_command_line(spark, tmp_path, capsys):
     assert labels == ["MCAT", "GCAT", "ECAT", "ECAT", "CCAT", "MCAT"]
     with pytest.raises(SystemExit):
         parse_args(["-x", x, "-y", y, "-xs", xs])
+
+
+def test_quarantine_reasons(spark):
+    from topicbayes.operators.labels import quarantine_training_rows
+    docs = spark.createDataFrame([(0, "a"), (1, None), (2, "b"), (3, "c"), (4, "d")],
+                                 "doc_id long, text string")
+    topics = spark.createDataFrame(
+        [(0, "CCAT"), (1, None), (2, "ccat;mcat"), (3, " ECAT "), (9, "GCAT")],
+        "doc_id long, raw_labels string")
+    got = {(r.doc_id, r.source): (r.reason, r.raw_labels)
+           for r in quarantine_training_rows(docs, topics).collect()}
+    assert got == {(1, "train_docs"): ("no_target", None),
+                   (2, "train_docs"): ("no_target", "ccat;mcat"),
+                   (3, "train_docs"): ("no_target", " ECAT "),
+                   (4, "train_docs"): ("no_label_row", None),
+                   (9, "train_topics"): ("no_document", "GCAT")}
