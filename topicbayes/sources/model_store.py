@@ -16,6 +16,7 @@ batch twice is a no-op.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +31,24 @@ from topicbayes.plans.storage import materialize
 from topicbayes.operators.tokens import StopList
 
 
+def _write_all(writes: list) -> None:
+    """Run independent writes as concurrent Spark jobs and wait for all."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for f in [pool.submit(w) for w in writes]:
+            f.result()
+
+
 def _write_version(spark: SparkSession, folder: str, version: int, terms: DataFrame,
                    classes: DataFrame, vocab_size: int, categories: tuple[str, ...],
-                   batches: list[str], has_stop: bool) -> None:
-    terms.select("term", "label", "n").write.mode("overwrite").parquet(
-        f"{folder}/terms/v={version}")
-    classes.select("label", "n_docs", "n_tokens").write.mode("overwrite").parquet(
-        f"{folder}/classes/v={version}")
+                   batches: list[str], has_stop: bool, extra: list | None = None) -> None:
+    """Write the term and class tables of ``version`` (and any ``extra``
+    writes) concurrently, then the log row that commits the version."""
+    _write_all([
+        lambda: terms.select("term", "label", "n").write.mode("overwrite").parquet(
+            f"{folder}/terms/v={version}"),
+        lambda: classes.select("label", "n_docs", "n_tokens").write.mode("overwrite").parquet(
+            f"{folder}/classes/v={version}"),
+        *(extra or [])])
     log = spark.createDataFrame(
         [(vocab_size, list(categories), batches, has_stop)],
         "vocab_size bigint, categories array<string>, batches array<string>, "
@@ -63,12 +75,14 @@ def current_version(spark: SparkSession, folder: str) -> dict | None:
 def save_model(model: NaiveBayesModel, folder: str) -> None:
     """Write ``model`` as version 0 of a new model folder."""
     spark = model.term_counts.sparkSession
+    extra = []
     if model.stop is not None:
-        model.stop.words.write.mode("errorifexists").parquet(f"{folder}/stopwords")
+        extra.append(lambda: model.stop.words.write.mode("errorifexists")
+                     .parquet(f"{folder}/stopwords"))
     classes = spark.createDataFrame([(c.label, c.n_docs, c.n_tokens) for c in model.classes],
                                     "label string, n_docs bigint, n_tokens bigint")
     _write_version(spark, folder, 0, model.term_counts, classes, model.vocab_size,
-                   model.categories, [], model.stop is not None)
+                   model.categories, [], model.stop is not None, extra)
 
 
 def load_model(spark: SparkSession, folder: str,
