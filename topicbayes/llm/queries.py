@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicbayes.llm import near_duplicates, packing, token_store
+from topicbayes.llm import near_duplicates, packing, repeated_passages, token_store
 from topicbayes.llm.storage import table
 from topicbayes.plans.storage import run_folder
 
@@ -44,3 +44,10 @@ def group_near_duplicate_documents(spark: SparkSession, folder: str) -> DataFram
     found = near_duplicates.group_near_duplicates(table(spark, folder, "documents"), percent=75)
     return found.select(F.col("key").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
                         F.col("key").eqNullSafe(F.col("component")).alias("kept"))
+
+
+def remove_repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from all documents the 50-word passages that an earlier one has,
+    and report counts and a checksum of the words left."""
+    left = repeated_passages.remove_repeated_passages(table(spark, folder, "documents"), window=50)
+    return left.select(F.col("key").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
