@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicbayes.llm import near_duplicates, packing, repeated_passages, token_store
+from topicbayes.llm import near_duplicates, packing, repeated_passages, token_store, toxicity
 from topicbayes.llm.storage import table
 from topicbayes.plans.storage import run_folder
 
@@ -51,3 +51,10 @@ def remove_repeated_document_passages(spark: SparkSession, folder: str) -> DataF
     and report counts and a checksum of the words left."""
     left = repeated_passages.remove_repeated_passages(table(spark, folder, "documents"), window=50)
     return left.select(F.col("key").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity, learnt from the labelled ones."""
+    found = toxicity.score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return found.select(F.col("key").alias("doc_id"), "held_out", "score",
+                        (F.col("score") >= 0.5).cast("int").alias("predicted"))
