@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicbayes.llm import near_duplicates, packing, repeated_passages, token_store, toxicity
+from topicbayes.llm import near_duplicates, packing, page_text, repeated_passages, token_store, toxicity
 from topicbayes.llm.storage import table
 from topicbayes.plans.storage import run_folder
 
@@ -58,3 +58,10 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     found = toxicity.score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
     return found.select(F.col("key").alias("doc_id"), "held_out", "score",
                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of all web pages."""
+    found = page_text.extract_main_text(table(spark, folder, "pages"))
+    return found.select(F.col("key").alias("page_id"), "url", "text",
+                        F.length("text").cast("long").alias("n_chars"))
