@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicbayes.llm import near_duplicates, packing, page_text, repeated_passages, token_store, toxicity
+from topicbayes.llm import (near_duplicates, packing, page_text, repeated_passages, token_store, toxicity,
+                            web_archive)
 from topicbayes.llm.storage import table
 from topicbayes.plans.storage import run_folder
 
@@ -65,3 +66,11 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     found = page_text.extract_main_text(table(spark, folder, "pages"))
     return found.select(F.col("key").alias("page_id"), "url", "text",
                         F.length("text").cast("long").alias("n_chars"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all web pages to archives, read these back and report each record.
+    The pages carry no time of capture, so all get the same."""
+    captures = web_archive.write_archives(table(spark, folder, "pages"), date="2024-01-01T00:00:00Z", least_bytes=0)
+    return web_archive.read_archives(captures).select(
+        F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
