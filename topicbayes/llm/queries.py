@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicbayes.llm import (near_duplicates, packing, page_text, repeated_passages, token_store, toxicity,
-                            web_archive)
+                            vector_search, web_archive)
 from topicbayes.llm.storage import table
 from topicbayes.plans.storage import run_folder
 
@@ -74,3 +74,10 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     captures = web_archive.write_archives(table(spark, folder, "pages"), date="2024-01-01T00:00:00Z", least_bytes=0)
     return web_archive.read_archives(captures).select(
         F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the 20 others of largest inner product found."""
+    vectors = table(spark, folder, "embeddings")
+    found = vector_search.search(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")
