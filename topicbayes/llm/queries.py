@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicbayes.llm import (near_duplicates, packing, page_text, repeated_passages, token_store, toxicity,
-                            vector_search, web_archive)
+from topicbayes.llm import (near_duplicates, packing, page_text, repeated_passages, sampled_pieces,
+                            text_search, token_store, toxicity, vector_search, web_archive)
 from topicbayes.llm.storage import table
 from topicbayes.plans.storage import run_folder
 
@@ -81,3 +81,20 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = table(spark, folder, "embeddings")
     found = vector_search.search(vectors, vectors.where("vec_id % 20 = 0"), k=20)
     return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")
+
+
+def sample_document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample a segmentation of every document, decode it again and report the
+    ids and whether the text came back unchanged."""
+    model = vocabulary("piece_bpe_32k.model")
+    encoded = sampled_pieces.encode_pieces(table(spark, folder, "documents"), model)
+    return sampled_pieces.decode_pieces(encoded, model).select(
+        F.col("key").alias("doc_id"), F.size("ids").cast("long").alias("n_pieces"), "ids",
+        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("lossless"))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth document, the 10 others that answer its text best."""
+    docs = table(spark, folder, "documents")
+    found = text_search.search_text(docs, docs.where("doc_id % 50 = 0"), k=10)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("doc_id"), "score")
