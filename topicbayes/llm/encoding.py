@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -22,7 +23,7 @@ _PIECES = re.compile(r"[ \t\n\r]*(?:[A-Za-zÀ-ÖØ-öø-ɏ]+(?![^\x00-@\[-`{-\x7
 
 # Distinct words, and distinct pieces of them, remembered by one worker (about
 # 200 bytes each).
-CACHED = 400_000
+CACHED = 600_000
 
 
 class TextEncoder:
@@ -66,3 +67,10 @@ class TextEncoder:
             self._pieces.update((p, array(self._code, c.ids).tobytes()) for p, c in zip(new, coded))
         known = self._pieces.__getitem__
         return [b"".join(map(known, pieces)) for pieces in cut]
+
+
+@lru_cache(1)
+def shared_encoder(path: str) -> TextEncoder:
+    """This process's encoder for ``path``: later tasks of a worker profit from
+    the words that earlier ones have met."""
+    return TextEncoder(path)

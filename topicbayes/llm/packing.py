@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicbayes.llm.encoding import TextEncoder
+from topicbayes.llm.encoding import shared_encoder
 from topicbayes.llm.storage import keyed_text, stored
 
 PIECES = ("key long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -42,7 +42,7 @@ def pack(rows: DataFrame, tokenizer: str, end_id: int, length: int = 2048,
     starts = totals.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
     placed = encoded.join(F.broadcast(starts), "part").select(
         "key", "n", "ids", (F.col("first") + F.col("before")).alias("at"))
-    return placed.mapInArrow(_cutter(length, TextEncoder(tokenizer).dtype), PIECES)
+    return placed.mapInArrow(_cutter(length, shared_encoder(tokenizer).dtype), PIECES)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def sequences(pieces: DataFrame) -> DataFrame:
 
 def _encoded(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         end = np.array([end_id], encoder.dtype).tobytes()
         part, total = TaskContext.get().partitionId(), 0
         for batch in batches:

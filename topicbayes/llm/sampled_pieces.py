@@ -123,6 +123,13 @@ class PieceSampler:
         return lattice
 
 
+@lru_cache(1)
+def shared_sampler(path: str, power: float, seed: int) -> PieceSampler:
+    """This process's sampler: tasks that a worker runs one after the other share
+    the words they have met, which never changes a segmentation."""
+    return PieceSampler(path, power, seed)
+
+
 def decoder(path: str):
     """A function from ids to the text they spell."""
     model = SentencePieceProcessor(model_file=path)
@@ -144,7 +151,7 @@ def encode_pieces(rows: DataFrame, model: str, power: float = 1.0, seed: int = 0
     ids; a null key counts as 0.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = PieceSampler(model, power, seed)
+        sampler = shared_sampler(model, power, seed)
         for batch in batches:
             for few in slices(batch):
                 gc.disable()  # the lattices hold no cycles, and are many to search for some

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicbayes.llm.encoding import TextEncoder
+from topicbayes.llm.encoding import shared_encoder
 from topicbayes.llm.packing import slices
 from topicbayes.llm.storage import keyed_text
 
@@ -148,7 +148,7 @@ def write_tokens(rows: DataFrame, folder: str, tokenizer: str, end_id: int,
 
 def _writer(folder: str, tokenizer: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         end = np.array([end_id], encoder.dtype).tobytes()
         files, root = fs.FileSystem.from_uri(folder)
         files.create_dir(root, recursive=True)
