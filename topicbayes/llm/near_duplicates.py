@@ -9,9 +9,10 @@
    coordinate is set and two sketches agree in a share of coordinates that is
    concentrated around the similarity of the sets.
 3. Texts that agree in all rows of a band of coordinates are candidates. Each is
-   compared, on the full sets, with the least text of its band; what these links
-   have not joined is compared in further pairs. So a group of copies costs one
-   comparison for each text, and no link between different texts is lost.
+   compared, on the full sets, with up to 16 leading texts of its bands, and new ones
+   lead as long as many texts of one band are still apart. The pairs that then
+   remain unjoined are all compared. So a group of copies costs some comparisons
+   for each text, and no link between different texts is lost.
 4. Connected components of the links are the groups.
 """
 
@@ -35,7 +36,11 @@ SHINGLE_WORDS = 5
 # similarity 0.75 miss each other in all bands with a chance of 5 in a million.
 BINS, ROWS = 128, 4
 
+# Leading texts that the bands of a group have, and turns of choosing them.
+LEADERS, TURNS = 16, 2
+
 _BIN_BITS = BINS.bit_length() - 1
+_SALTS = mixed(np.arange(BINS), 3)[:, None]
 _POWERS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 2**64) for i in range(SHINGLE_WORDS)], np.uint64)
 
 
@@ -66,19 +71,17 @@ def sketch(elements: np.ndarray) -> np.ndarray:
     value_bits = 64 - _BIN_BITS - 8
     empty, first = np.ones(BINS, bool), 0
     while empty.any() and first < BINS:
-        rounds = np.arange(first, min(BINS, first + 1 + 8 * BINS // len(elements)))
-        keys = []
-        for i in rounds.tolist():
-            h = mixed(elements, i)
-            keys.append((h >> np.uint64(64 - _BIN_BITS) << np.uint64(64 - _BIN_BITS))
-                        | np.uint64(i << value_bits) | (h & np.uint64(2**value_bits - 1)))
-        keys = np.sort(np.concatenate(keys))
+        last = min(BINS, first + 1 + 6 * BINS // len(elements))
+        rounds = np.arange(first, last, dtype=np.uint64)[:, None]
+        h = mixed(elements ^ _SALTS[first:last], 5)
+        keys = (h & ~np.uint64(2**(64 - _BIN_BITS) - 1)) | rounds << np.uint64(value_bits) | h & np.uint64(2**value_bits - 1)
+        keys = np.sort(keys, axis=None)
         at = np.searchsorted(keys, bins << np.uint64(64 - _BIN_BITS))
         least = keys[np.minimum(at, len(keys) - 1)]
         hit = empty & (least >> np.uint64(64 - _BIN_BITS) == bins) & (at < len(keys))
         out[hit] = least[hit]
         empty &= ~hit
-        first = int(rounds[-1]) + 1
+        first = last
     for b in np.flatnonzero(empty).tolist():  # a round for this bin alone
         out[b] = mixed(elements, BINS + b).min()
     return out
@@ -113,23 +116,32 @@ def group_near_duplicates(rows: DataFrame, percent: int = 75, key: str = "doc_id
     classes = stored(filled.groupBy("set_id").agg(F.min(F.struct("text_id", "n_shingles", "bands")).alias("one"))
                      .select("set_id", "one.*"), "classes")
     in_bands = classes.select("text_id", "n_shingles", F.explode("bands").alias("band"))
-    heads = (in_bands.groupBy("band").agg(F.min("text_id").alias("head"), F.count("*").alias("n"))
-             .where("n > 1"))
-    shared = stored(in_bands.join(heads, "band"), "bands")
-    wanted = shared.where("text_id <> head").select(F.col("text_id").alias("a"), F.col("head").alias("b")).distinct()
-    links = stored(_confirmed(wanted, texts, percent), "confirmed")
-    groups = components(links)
-
-    # Pairs of one band that the links so far have not joined.
-    placed = (shared.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
-              .withColumn("root", F.coalesce("root", "text_id")))
-    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    left = placed.join(split.select("band"), "band", "left_semi")
-    one, other = left.alias("x"), left.alias("y")
+    crowded = in_bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = stored(in_bands.join(crowded, "band"), "bands")
+    candidates, links = shared.withColumn("root", F.col("text_id")), None
+    for turn in range(TURNS):
+        place = F.xxhash64("text_id", F.pmod("band", F.lit(LEADERS)), F.lit(turn))
+        leaders = candidates.groupBy("band").agg(F.min(F.struct(place, "text_id", "root")).alias("leader"))
+        wanted = (candidates.join(leaders, "band").where("root <> leader.root")
+                  .select(F.greatest("text_id", "leader.text_id").alias("a"), F.least("text_id", "leader.text_id").alias("b")))
+        new = _confirmed(stored(wanted.distinct(), "pairs"), texts, percent)
+        links = stored(links.union(new) if links else new, "confirmed")
+        groups = components(links)
+        placed = (shared.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
+                  .withColumn("root", F.coalesce("root", "text_id")))
+        apart = (placed.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band")
+                 .agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("joined"))
+                 .selectExpr("band", "(all * all - joined) / 2 AS pairs").where("pairs > 0"))
+        candidates = stored(placed.join(apart, "band"), "bands")
+        left = candidates.select("band", "pairs").distinct().agg(F.sum("pairs")).first()[0] or 0
+        if left <= shared.count():
+            break
+    one, other = candidates.alias("x"), candidates.alias("y")
     rest = one.join(other, F.expr(
-        f"x.band = y.band AND x.root < y.root AND x.text_id <> x.head AND y.text_id <> y.head AND "
+        f"x.band = y.band AND x.root < y.root AND "
         f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"))
-    rest = stored(rest.select(F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b")).distinct(), "pairs")
+    rest = stored(rest.select(F.greatest("x.text_id", "y.text_id").alias("a"), F.least("x.text_id", "y.text_id").alias("b"))
+                  .distinct(), "pairs")
     if not rest.isEmpty():
         groups = components(links.union(_confirmed(rest, texts, percent)))
 

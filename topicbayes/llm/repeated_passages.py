@@ -37,8 +37,9 @@ from topicbayes.llm.token_store import mixed
 
 ANCHOR_WORDS = 20
 
-# Occurrences of an anchor from which its windows are dealt out one by one.
-CROWDED = 500
+# Occurrences of an anchor from which its windows are dealt out one by one. The
+# automaton of so many different stretches takes about 250 MB.
+CROWDED = 5000
 
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 2**64)
