@@ -173,8 +173,7 @@ def test_partitioning_does_not_change_results(spark, corpus, trained):
     a = sorted(scoring.predict(trained, test).collect())
     b = sorted(scoring.predict(trained, test.repartition(3)).collect())
     c = sorted(scoring.predict(trained, test.coalesce(1)).collect())
-    assert [(r.doc_id, r.label) for r in a] == [(r.doc_id, r.label) for r in b] \
-        == [(r.doc_id, r.label) for r in c]
+    assert a == b == c  # scores too, to the last bit
 
 
 def test_identical_texts_get_identical_rows(spark, trained):
@@ -218,6 +217,21 @@ def test_custom_categories(spark):
     assert scoring.predict(m, test).first().label == "GSPO"
 
 
+def test_index_lines_when_splits_change_before_reading(spark, tmp_path):
+    from topicbayes.sources.lines import index_lines
+    (tmp_path / "a.txt").write_text("".join(f"{i}\n" for i in range(50_000)))
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    spark.conf.set("spark.sql.files.minPartitionNum", "4")
+    try:
+        numbered = index_lines(spark, str(tmp_path / "a.txt"))
+        spark.conf.set("spark.sql.files.minPartitionNum", "10")
+        got = numbered.agg(F.count("*"), F.count_if(F.col("line_no") == F.col("value").cast("long"))).first()
+        assert tuple(got) == (50_000, 50_000)
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_index_lines_across_splits(spark, tmp_path):
     n = 0
     paths = []

@@ -128,6 +128,37 @@ def test_term_count_stream_matches_batch(spark, tables):
     assert got == want
 
 
+def test_scores_do_not_depend_on_the_kind_of_join(tables, trained):
+    from dataclasses import replace
+    joined = replace(trained, broadcast_terms=0)
+    assert sorted(scoring.predict(trained, tables.test_docs).collect()) == \
+        sorted(scoring.predict(joined, tables.test_docs.repartition(5)).collect())
+
+
+def test_chunked_run_resumes_over_a_grown_table(spark, tables, trained):
+    path = run_folder(spark, "grown-test")
+    half = tables.test_docs.where("doc_id < 100 AND doc_id % 10 <> 3")
+    assert jobs.classify_in_chunks(trained, half, path, n_chunks=2, max_chunks=1) == 1
+    jobs.classify_in_chunks(trained, tables.test_docs, path, n_chunks=3)
+    got = jobs.read_chunked_predictions(spark, path)
+    assert _rows(got) == _rows(scoring.predict(trained, tables.test_docs))
+
+
+@pytest.mark.parametrize("listed", [True, False])
+def test_saving_again_gives_a_new_version(spark, tables, listed):
+    path = run_folder(spark, "saved-again")
+    stop = tables.stoplist() if listed else None
+    docs = spark.createDataFrame([(1, "rates rise"), (2, "goal match")], "doc_id long, text string")
+    topics = spark.createDataFrame([(1, "ECAT"), (2, "GCAT")], "doc_id long, raw_labels string")
+    # What a save that broke off would leave.
+    spark.range(3).write.parquet(f"{path}/stopwords/v=0")
+    model_store.train_and_save(docs, topics, path, stop)
+    second = model_store.train_and_save(docs.where("doc_id = 1"), topics, path, stop)
+    loaded = model_store.load_model(spark, path)
+    assert loaded.vocab_size == second.vocab_size == 2
+    assert sorted(r.term for r in loaded.vocabulary().collect()) == ["rates", "rise"]
+
+
 def test_accuracy_claim_report_against_brute_force(spark, tables, trained):
     from topicbayes.plans import catalog
     rows = {r.gold: r for r in catalog.accuracy_against_claim(spark, data_folder("sf0.01"))
@@ -141,6 +172,11 @@ def test_accuracy_claim_report_against_brute_force(spark, tables, trained):
     assert (rows["as_written"].correct, rows["as_written"].total) == (strict, len(pairs))
     assert (rows["normalised"].correct, rows["normalised"].total) == (lenient, len(pairs))
     assert rows["as_written"].meets_claim == (100.0 * strict / len(pairs) > 95.0)
+    topics = {"CCAT", "ECAT", "GCAT", "MCAT"}
+    codes = [{x.strip() for x in (g or "").upper().split(",")} for _, g in pairs]
+    on_topic = sum(1 for c in codes if c & topics)
+    four = rows["four_topics"]
+    assert (four.correct, four.total, four.n_left_out) == (lenient, on_topic, len(pairs) - on_topic)
 
 
 def test_family_scoring_paths_agree(spark, tables):

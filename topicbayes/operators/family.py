@@ -22,7 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicbayes.operators.model import MODEL_BROADCAST_TERMS, ClassStat
+from topicbayes.operators.model import (MODEL_BROADCAST_TERMS, ClassStat, exact_weight,
+                                        summed_weight)
 from topicbayes.operators.scoring import SCORE_DECIMALS
 from topicbayes.operators.tokens import StopList, term_bags, token_occurrences
 from topicbayes.plans.storage import materialize
@@ -102,7 +103,7 @@ def train_family(labelled: DataFrame, stop: StopList | None, categories: tuple[s
 def _weights(family: ModelFamily) -> DataFrame:
     c = len(family.categories)
     return family.matrix.select("term", *[
-        F.log1p(F.col(_col(m, i)).cast("double")).alias(f"w{m}_{i}")
+        exact_weight(F.log1p(F.col(_col(m, i)).cast("double"))).alias(f"w{m}_{i}")
         for m in range(len(family.members)) for i in range(c)])
 
 
@@ -120,13 +121,13 @@ def predict_family(family: ModelFamily, docs: DataFrame,
     names = [f"w{m}_{i}" for m in range(len(members)) for i in range(c)]
     if family.n_terms <= family.broadcast_terms:
         joined = occ.join(F.broadcast(weights), "term", "left")
-        aggs = [F.sum(F.coalesce(F.col(n), F.lit(0.0))).alias("s" + n[1:]) for n in names]
+        aggs = [summed_weight(F.coalesce(F.sum(n), F.lit(0))).alias("s" + n[1:]) for n in names]
         aggs.append(F.count(F.lit(1)).alias("n_tokens"))
     else:
         bags = term_bags(occ) if keep == ("doc_id",) else \
             occ.groupBy(*keep, "term").agg(F.count(F.lit(1)).alias("tf"))
         joined = bags.join(weights, "term", "left")
-        aggs = [F.sum(F.col("tf") * F.coalesce(F.col(n), F.lit(0.0))).alias("s" + n[1:])
+        aggs = [summed_weight(F.coalesce(F.sum(F.col("tf") * F.col(n)), F.lit(0))).alias("s" + n[1:])
                 for n in names]
         aggs.append(F.sum("tf").alias("n_tokens"))
     sums = joined.groupBy(*keep).agg(*aggs)
@@ -199,7 +200,7 @@ def predict_stop_pair(family: ModelFamily, docs: DataFrame) -> DataFrame:
     c = len(family.categories)
     occ = _flag_stop_words(token_occurrences(docs.select("doc_id", "text"), None),
                            family.stop)
-    weights = family.matrix.select("term", *[F.log1p(F.col(f"n{i}").cast("double"))
+    weights = family.matrix.select("term", *[exact_weight(F.log1p(F.col(f"n{i}").cast("double")))
                                              .alias(f"w{i}") for i in range(c)])
     keep = ~F.col("is_stop")
     if family.n_terms <= family.broadcast_terms:
@@ -207,10 +208,10 @@ def predict_stop_pair(family: ModelFamily, docs: DataFrame) -> DataFrame:
     else:
         bags = occ.groupBy("doc_id", "term", "is_stop").agg(F.count(F.lit(1)).alias("tf"))
         joined = bags.join(weights, "term", "left")
-    w = [F.col("tf") * F.coalesce(F.col(f"w{i}"), F.lit(0.0)) for i in range(c)]
+    w = [F.col("tf") * F.coalesce(F.col(f"w{i}"), F.lit(0)) for i in range(c)]
     sums = joined.groupBy("doc_id").agg(
-        *[F.sum(F.when(keep, w[i])).alias(f"s0_{i}") for i in range(c)],
-        *[F.sum(w[i]).alias(f"s1_{i}") for i in range(c)],
+        *[summed_weight(F.sum(F.when(keep, w[i]))).alias(f"s0_{i}") for i in range(c)],
+        *[summed_weight(F.sum(w[i])).alias(f"s1_{i}") for i in range(c)],
         F.coalesce(F.sum(F.when(keep, F.col("tf"))), F.lit(0)).alias("l0"),
         F.sum("tf").alias("l1"))
     bests = []

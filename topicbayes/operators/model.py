@@ -24,7 +24,7 @@ import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicbayes.functions.text import normalise_categories
@@ -36,6 +36,19 @@ from topicbayes.plans.storage import materialize
 # every scoring task; beyond it scoring joins on term with a shuffle.
 MODEL_BROADCAST_TERMS = 2_000_000
 
+# Term weights are summed as whole numbers of this fraction of 1. Such sums are
+# exact, so a score depends neither on the order of rows nor on how they are joined.
+WEIGHT_UNITS = 10**11
+
+
+def exact_weight(weight: Column) -> Column:
+    return F.round(weight * F.lit(float(WEIGHT_UNITS))).cast("bigint")
+
+
+def summed_weight(total: Column) -> Column:
+    """The weight of a sum of ``exact_weight`` values."""
+    return total / F.lit(float(WEIGHT_UNITS))
+
 
 @dataclass(frozen=True)
 class ClassStat:
@@ -94,6 +107,11 @@ class NaiveBayesModel:
         return self.matrix.select("term", *[F.log1p(self._count(c).cast("double")).alias(f"w{i}")
                                             for i, c in enumerate(self.classes)])
 
+    def exact_weights(self) -> DataFrame:
+        """``term_weights`` as whole multiples of 1 / ``WEIGHT_UNITS``."""
+        return self.term_weights().select("term", *[exact_weight(F.col(f"w{i}")).alias(f"w{i}")
+                                                    for i in range(self.n_classes)])
+
     def term_count_columns(self) -> DataFrame:
         """One row per vocabulary term: ``term, n0 .. n{K-1}`` over trained classes."""
         return self.matrix.select("term", *[self._count(c).alias(f"n{i}")

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicbayes.operators.model import NaiveBayesModel
+from topicbayes.operators.model import NaiveBayesModel, summed_weight
 from topicbayes.operators.tokens import term_bags, token_occurrences
 
 # Scores are compared after rounding to this many decimals; among classes
@@ -37,15 +37,15 @@ def document_sums(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     ``s_i`` is the sum over the document's tokens of ln(1 + n(w, class i))."""
     k = model.n_classes
     occ = token_occurrences(docs.select("doc_id", "text"), model.stop)
-    weights = model.term_weights()
+    weights = model.exact_weights()
     if model.broadcastable:
         joined = occ.join(F.broadcast(weights), "term", "left")
-        aggs = [F.sum(F.coalesce(F.col(f"w{i}"), F.lit(0.0))).alias(f"s{i}")
+        aggs = [summed_weight(F.coalesce(F.sum(f"w{i}"), F.lit(0))).alias(f"s{i}")
                 for i in range(k)]
         aggs.append(F.count(F.lit(1)).alias("n_tokens"))
     else:
         joined = term_bags(occ).join(weights, "term", "left")
-        aggs = [F.sum(F.col("tf") * F.coalesce(F.col(f"w{i}"), F.lit(0.0))).alias(f"s{i}")
+        aggs = [summed_weight(F.coalesce(F.sum(F.col("tf") * F.col(f"w{i}")), F.lit(0))).alias(f"s{i}")
                 for i in range(k)]
         aggs.append(F.sum("tf").alias("n_tokens"))
     return joined.groupBy("doc_id").agg(*aggs)
@@ -160,9 +160,12 @@ def unseen_token_share(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     if model.broadcastable:
         vocab = F.broadcast(vocab)
     occ = token_occurrences(docs.select("doc_id", "text"), model.stop)
+    if not model.broadcastable:  # a frequent term is shuffled once for each document
+        occ = term_bags(occ)
+    tokens = F.col("tf") if "tf" in occ.columns else F.lit(1)
     return (occ.join(vocab, "term", "left").groupBy("doc_id")
-            .agg(F.count(F.lit(1)).alias("n_tokens"),
-                 F.count_if(F.col("seen").isNull()).alias("n_unseen"))
+            .agg(F.sum(tokens).cast("bigint").alias("n_tokens"),
+                 F.coalesce(F.sum(F.when(F.col("seen").isNull(), tokens)), F.lit(0)).cast("bigint").alias("n_unseen"))
             .select("doc_id", "n_tokens", "n_unseen",
                     (F.col("n_unseen") / F.col("n_tokens")).alias("unseen_share")))
 

@@ -366,7 +366,11 @@ def training_size_curve(spark: SparkSession, folder: str) -> DataFrame:
 def accuracy_against_claim(spark: SparkSession, folder: str) -> DataFrame:
     """Test accuracy next to the above-95% claim: graded as usual, and also
     with gold codes compared case-insensitively and trimmed, which shows how
-    much of the gap is label dirt rather than the model."""
+    much of the gap is label dirt rather than the model.
+
+    The claim is about documents of four topics, so a third row grades only those
+    whose gold line names one of the four; ``n_left_out`` counts the others, which
+    no prediction can hit."""
     t = _tables(spark, folder)
     preds = _predictions(t)
     strict = evaluation.accuracy(preds, t.test_topics)
@@ -374,8 +378,14 @@ def accuracy_against_claim(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.array_join(F.transform(F.split(F.upper(F.coalesce("raw_labels", F.lit(""))),
                                                    ","), lambda x: F.trim(x)), ",").alias("raw_labels"))
     lenient = evaluation.accuracy(preds, lenient_gold)
-    return (strict.select(F.lit("as_written").alias("gold"), "*")
-            .unionByName(lenient.select(F.lit("normalised").alias("gold"), "*"))
+    on_topic = lenient_gold.where(F.arrays_overlap(F.split("raw_labels", ","),
+                                                   F.array(*map(F.lit, DEFAULT_CATEGORIES))))
+    four = evaluation.accuracy(preds, on_topic)
+    left_out = lenient.select(F.col("total").alias("n_all")).crossJoin(four.select("total")).select(
+        (F.col("n_all") - F.col("total")).alias("n_left_out"))  # of one row each
+    return (strict.select(F.lit("as_written").alias("gold"), "*", F.lit(0).cast("bigint").alias("n_left_out"))
+            .unionByName(lenient.select(F.lit("normalised").alias("gold"), "*", F.lit(0).cast("bigint").alias("n_left_out")))
+            .unionByName(four.select(F.lit("four_topics").alias("gold"), "*").crossJoin(left_out))
             .withColumn("meets_claim", F.col("accuracy_pct") > 95.0))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from topicbayes.functions.text import is_hit, normalise_categories, parse_label_array
@@ -24,7 +24,8 @@ from topicbayes.operators.model import NaiveBayesModel, train
 from topicbayes.operators.scoring import predict
 from topicbayes.operators.tokens import StopList, token_lists
 from topicbayes.sources.lines import load_stopwords, read_line_table
-from topicbayes.sources.sinks import read_label_file, write_label_file, write_label_parts
+from topicbayes.sources.sinks import (read_label_file, refuse_existing, write_label_file,
+                                      write_label_parts)
 
 ACCURACY_SCHEMA = "correct bigint, total bigint, accuracy double, accuracy_pct double"
 
@@ -143,6 +144,8 @@ def classify_files(spark: SparkSession, train_text: str | Sequence[str],
     """
     if gold is None and output is None:
         raise ValueError("give a gold label file, an output path, or both")
+    if output is not None:
+        refuse_existing(spark, output)
     stop = load_stopwords(spark, stopwords) if stopwords is not None else None
     docs = read_line_table(spark, train_text, "text")
     topics = read_line_table(spark, train_labels, "raw_labels")
@@ -169,12 +172,25 @@ def classify_and_write(model: NaiveBayesModel, test_docs: DataFrame, path: str,
     return read_label_file(test_docs.sparkSession, path)
 
 
-def _committed_chunks(spark: SparkSession, path: str) -> set[int]:
+def _committed_chunks(spark: SparkSession, path: str) -> list[Row]:
+    """The latest commit of every chunk: ``chunk``, its doc_id range ``lo`` to
+    ``hi``, and ``n``, the documents it had."""
     try:
         done = spark.read.parquet(f"{path}/_committed")
     except AnalysisException:
-        return set()
-    return {int(r.chunk) for r in done.select("chunk").distinct().collect()}
+        return []
+    return done.groupBy("chunk").agg(F.max(F.struct("turn", "lo", "hi", "n")).alias("c")).select(
+        "chunk", "c.*").orderBy("lo").collect()
+
+
+def _open_ranges(done: list[Row], lo: int, hi: int) -> list[tuple[int, int]]:
+    """The parts of ``lo`` to ``hi`` that no committed chunk covers."""
+    gaps = []
+    for c in done:
+        if c.lo > lo:
+            gaps.append((lo, min(hi, c.lo - 1)))
+        lo = max(lo, c.hi + 1)
+    return [g for g in [*gaps, (lo, hi)] if g[0] <= g[1]]
 
 
 def classify_in_chunks(model: NaiveBayesModel, test_docs: DataFrame, path: str,
@@ -182,30 +198,38 @@ def classify_in_chunks(model: NaiveBayesModel, test_docs: DataFrame, path: str,
     """Classify ``test_docs`` chunk by chunk into the table at ``path``.
 
     Chunks are contiguous doc_id ranges. A chunk's rows are written to
-    ``path/chunk=<i>`` and then recorded in ``path/_committed``; a chunk
-    already recorded is skipped, and a chunk written but not recorded is
-    overwritten, so a stopped run resumes without gaps or duplicates.
+    ``path/chunk=<i>`` and then recorded in ``path/_committed`` with its range and
+    number of documents. A later run takes what no recorded range covers, in
+    chunks of about a ``n_chunks``-th of the whole range, and redoes a chunk that
+    has since got more or fewer documents; so a stopped run resumes without gaps
+    or duplicates, also over a table that has grown or with another ``n_chunks``.
     ``max_chunks`` stops the run after that many chunks (as a stop would).
     Returns the number of chunks written in this call."""
     spark = test_docs.sparkSession
     bounds = test_docs.agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).first()
     if bounds.lo is None:
         return 0
-    width = (bounds.hi - bounds.lo) // n_chunks + 1
     done = _committed_chunks(spark, path)
-    written = 0
-    for i in range(n_chunks):
-        if i in done:
-            continue
-        if max_chunks is not None and written >= max_chunks:
-            break
-        lo, hi = bounds.lo + i * width, bounds.lo + (i + 1) * width
-        part = test_docs.where((F.col("doc_id") >= lo) & (F.col("doc_id") < hi))
-        predict(model, part).write.mode("overwrite").parquet(f"{path}/chunk={i}")
-        spark.createDataFrame([(i,)], "chunk int").write.mode("append").parquet(
-            f"{path}/_committed")
-        written += 1
-    return written
+    todo = []
+    if done:
+        ranges = spark.createDataFrame([(c.chunk, c.lo, c.hi) for c in done], "chunk int, lo bigint, hi bigint")
+        now = {r.chunk: r["count"] for r in test_docs.select("doc_id").join(
+            F.broadcast(ranges), F.col("doc_id").between(F.col("lo"), F.col("hi"))).groupBy("chunk").count().collect()}
+        todo = [(c.chunk, c.lo, c.hi) for c in done if now.get(c.chunk, 0) != c.n]
+    width = (bounds.hi - bounds.lo) // n_chunks + 1
+    new = max((c.chunk for c in done), default=-1) + 1
+    for lo, hi in _open_ranges(done, bounds.lo, bounds.hi):
+        for start in range(lo, hi + 1, width):
+            todo.append((new, start, min(hi, start + width - 1)))
+            new += 1
+    turn = max((c.turn for c in done), default=-1) + 1
+    for chunk, lo, hi in todo[:max_chunks]:
+        part = test_docs.where(F.col("doc_id").between(lo, hi))
+        n = part.count()
+        predict(model, part).write.mode("overwrite").parquet(f"{path}/chunk={chunk}")
+        spark.createDataFrame([(chunk, turn, lo, hi, n)], "chunk int, turn int, lo bigint, hi bigint, n bigint").write.mode(
+            "append").parquet(f"{path}/_committed")
+    return len(todo[:max_chunks])
 
 
 def read_chunked_predictions(spark: SparkSession, path: str) -> DataFrame:

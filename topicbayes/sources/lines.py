@@ -37,16 +37,17 @@ def index_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     Files are taken in path order and lines in file order. Within a split the
     rows come out of one task in order, so ``monotonically_increasing_id`` is
     consecutive there; the position is the row's offset in its split plus the
-    number of lines in all earlier splits. The split table has one row per
-    input split, so its running sum is cheap; it is checkpointed, counted,
-    and broadcast back when its row count is within
-    ``SPLIT_TABLE_BROADCAST_LIMIT``.
+    number of lines in all earlier splits. Spark may cut the files differently
+    each time it scans them, so one scan is checkpointed, and both the lines and
+    the split table come from that copy. The split table has one row per split of
+    the scan, so its running sum is cheap; it is checkpointed, counted, and
+    broadcast back when its row count is within ``SPLIT_TABLE_BROADCAST_LIMIT``.
     """
-    lines = scan_text_lines(spark, paths).select(
+    lines = materialize(scan_text_lines(spark, paths).select(
         "value",
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("mid"))
+        F.monotonically_increasing_id().alias("mid")))
     splits = (lines.groupBy("file", "block")
               .agg(F.min("mid").alias("first_mid"), F.count(F.lit(1)).alias("n")))
     order = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)

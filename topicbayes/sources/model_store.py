@@ -4,7 +4,7 @@ A model folder is versioned so that updates never overwrite what readers use::
 
     <folder>/terms/v=<k>/      term, label, n
     <folder>/classes/v=<k>/    label, n_docs, n_tokens
-    <folder>/stopwords/        word (only when a stop list was used)
+    <folder>/stopwords/v=<k>/  word (only when a stop list was used)
     <folder>/log/v=<k>/        one row: vocab_size, categories, batches, ...
 
 Version k counts once its log row exists; the log row is written last. A
@@ -73,15 +73,18 @@ def current_version(spark: SparkSession, folder: str) -> dict | None:
 
 
 def save_model(model: NaiveBayesModel, folder: str) -> None:
-    """Write ``model`` as version 0 of a new model folder."""
+    """Write ``model`` as the next version of the folder (0 in a new one).
+    Earlier versions stay; readers see the new one once it is complete."""
     spark = model.term_counts.sparkSession
+    latest = current_version(spark, folder)
+    version = latest["v"] + 1 if latest else 0
     extra = []
     if model.stop is not None:
-        extra.append(lambda: model.stop.words.write.mode("errorifexists")
-                     .parquet(f"{folder}/stopwords"))
+        extra.append(lambda: model.stop.words.write.mode("overwrite")
+                     .parquet(f"{folder}/stopwords/v={version}"))
     classes = spark.createDataFrame([(c.label, c.n_docs, c.n_tokens) for c in model.classes],
                                     "label string, n_docs bigint, n_tokens bigint")
-    _write_version(spark, folder, 0, model.term_counts, classes, model.vocab_size,
+    _write_version(spark, folder, version, model.term_counts, classes, model.vocab_size,
                    model.categories, [], model.stop is not None, extra)
 
 
@@ -96,7 +99,7 @@ def load_model(spark: SparkSession, folder: str,
     classes = spark.read.parquet(f"{folder}/classes/v={v}").collect()
     stats = tuple(sorted((ClassStat(r.label, int(r.n_docs), int(r.n_tokens)) for r in classes),
                          key=lambda c: c.label))
-    stop = StopList(spark.read.parquet(f"{folder}/stopwords")) if meta["has_stopwords"] else None
+    stop = StopList(spark.read.parquet(f"{folder}/stopwords/v={v}")) if meta["has_stopwords"] else None
     cats = tuple(meta["categories"])
     matrix = materialize(long_to_matrix(terms, cats))
     return NaiveBayesModel(matrix, cats, stats, int(meta["vocab_size"]), stop, broadcast_terms)
@@ -116,7 +119,7 @@ def merge_batch(spark: SparkSession, folder: str, docs: DataFrame, topics: DataF
         return False
     v = meta["v"]
     cats = tuple(meta["categories"])
-    stop = StopList(spark.read.parquet(f"{folder}/stopwords")) if meta["has_stopwords"] else None
+    stop = StopList(spark.read.parquet(f"{folder}/stopwords/v={v}")) if meta["has_stopwords"] else None
     labelled = labelled_documents(docs, topics, cats)
     new_terms = term_class_counts(labelled, stop, cats)
     new_docs = class_document_counts(labelled)
@@ -132,6 +135,8 @@ def merge_batch(spark: SparkSession, folder: str, docs: DataFrame, topics: DataF
     classes = spark.createDataFrame([(c.label, c.n_docs, c.n_tokens) for c in model.classes],
                                     "label string, n_docs bigint, n_tokens bigint")
     classes.write.mode("overwrite").parquet(f"{folder}/classes/v={nv}")
+    if stop is not None:
+        stop.words.write.mode("overwrite").parquet(f"{folder}/stopwords/v={nv}")
     log = spark.createDataFrame(
         [(model.vocab_size, list(cats), list(meta["batches"] or []) + [batch_id],
           meta["has_stopwords"])],

@@ -10,6 +10,7 @@ files, one per range partition.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,17 @@ def ordered_predictions(predictions: DataFrame) -> DataFrame:
                     "doc_id", "label", "log_score"))
 
 
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if there is anything at ``path``."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return
+        raise
+    raise FileExistsError(f"{path} already exists")
+
+
 def write_label_file(predictions: DataFrame, path: str) -> None:
     """Write only the labels, one per line in doc_id order, as one file.
 
