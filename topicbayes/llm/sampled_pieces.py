@@ -18,7 +18,6 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import ahocorasick
 import numpy as np
