@@ -3,6 +3,7 @@ on small invented rows that include nulls, empty texts and repeats."""
 
 import itertools
 import os
+import random
 
 import numpy as np
 import pytest
@@ -99,6 +100,26 @@ def test_near_duplicates_in_a_large_group_of_copies(spark):
     assert {r.component for r in found.collect()} == {0}
 
 
+@pytest.mark.parametrize("changes", [3, 8, 12])
+def test_near_duplicate_groups_match_all_pairs(spark, changes):
+    """Made-up copies of one text, each with some words changed, near the limit of 75%."""
+    rng = random.Random(changes)
+    rows = []
+    for i in range(150):
+        text = words(0, 200).split()
+        for place in rng.sample(range(200), rng.randint(0, changes)):
+            text[place] = f"new{rng.randrange(400)}"
+        rows.append((i, " ".join(text)))
+    sets = [near_duplicates.shingles(text) for _, text in rows]
+    component = list(range(len(rows)))
+    for i, j in itertools.combinations(range(len(rows)), 2):
+        if component[i] != component[j] and near_duplicates.similar(sets[i], sets[j], 75):
+            low, high = sorted((component[i], component[j]))
+            component = [low if c == high else c for c in component]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.key: r.component for r in found.collect()} == dict(enumerate(component))
+
+
 def removed_by_brute_force(rows, window):
     first, out = {}, {}
     for key, text in sorted(rows):

@@ -8,12 +8,14 @@
    one round; extra rounds, one for each bin, fill what is left, so that every
    coordinate is set and two sketches agree in a share of coordinates that is
    concentrated around the similarity of the sets.
-3. Texts that agree in all rows of a band of coordinates are candidates. Each is
-   compared, on the full sets, with up to 16 leading texts of its bands, and new ones
-   lead as long as many texts of one band are still apart. The pairs that then
-   remain unjoined are all compared. So a group of copies costs some comparisons
-   for each text, and no link between different texts is lost.
-4. Connected components of the links are the groups.
+3. Texts that agree in all rows of a band of coordinates are candidates. The text
+   with the most company in its bands is a band's centre, and all others of the band
+   are compared with it on the full sets. That links nearly all of a group of copies.
+4. For texts that are still apart, only the elements in which they differ from their
+   centre count: two texts can be similar only if these differences share enough, and
+   then they share one of the rarest. Pairs that do are compared on the full sets. So
+   no link between candidates is lost, and no group is expanded into all its pairs.
+5. Connected components of the links are the groups.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from topicbayes.llm.components import components
 from topicbayes.llm.packing import slices
@@ -36,9 +39,6 @@ SHINGLE_WORDS = 5
 # similarity 0.75 miss each other in all bands with a chance of 5 in a million.
 BINS, ROWS = 128, 4
 
-# Leading texts that the bands of a group have, and turns of choosing them.
-LEADERS, TURNS = 16, 2
-
 _BIN_BITS = BINS.bit_length() - 1
 _SALTS = mixed(np.arange(BINS), 3)[:, None]
 _POWERS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 2**64) for i in range(SHINGLE_WORDS)], np.uint64)
@@ -115,33 +115,10 @@ def group_near_duplicates(rows: DataFrame, percent: int = 75, key: str = "doc_id
     filled = sets.where("n_shingles > 0")
     classes = stored(filled.groupBy("set_id").agg(F.min(F.struct("text_id", "n_shingles", "bands")).alias("one"))
                      .select("set_id", "one.*"), "classes")
-    in_bands = classes.select("text_id", "n_shingles", F.explode("bands").alias("band"))
-    crowded = in_bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    shared = stored(in_bands.join(crowded, "band"), "bands")
-    candidates, links = shared.withColumn("root", F.col("text_id")), None
-    for turn in range(TURNS):
-        place = F.xxhash64("text_id", F.pmod("band", F.lit(LEADERS)), F.lit(turn))
-        leaders = candidates.groupBy("band").agg(F.min(F.struct(place, "text_id", "root")).alias("leader"))
-        wanted = (candidates.join(leaders, "band").where("root <> leader.root")
-                  .select(F.greatest("text_id", "leader.text_id").alias("a"), F.least("text_id", "leader.text_id").alias("b")))
-        new = _confirmed(stored(wanted.distinct(), "pairs"), texts, percent)
-        links = stored(links.union(new) if links else new, "confirmed")
-        groups = components(links)
-        placed = (shared.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
-                  .withColumn("root", F.coalesce("root", "text_id")))
-        apart = (placed.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band")
-                 .agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("joined"))
-                 .selectExpr("band", "(all * all - joined) / 2 AS pairs").where("pairs > 0"))
-        candidates = stored(placed.join(apart, "band"), "bands")
-        left = candidates.select("band", "pairs").distinct().agg(F.sum("pairs")).first()[0] or 0
-        if left <= shared.count():
-            break
-    one, other = candidates.alias("x"), candidates.alias("y")
-    rest = one.join(other, F.expr(
-        f"x.band = y.band AND x.root < y.root AND "
-        f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"))
-    rest = stored(rest.select(F.greatest("x.text_id", "y.text_id").alias("a"), F.least("x.text_id", "y.text_id").alias("b"))
-                  .distinct(), "pairs")
+    near = _differences(_centres(classes), texts, percent)
+    links = near.where("excess <= reach").select("a", "b")
+    groups = components(links)
+    rest = stored(_pairs_apart(near, groups, percent), "pairs")
     if not rest.isEmpty():
         groups = components(links.union(_confirmed(rest, texts, percent)))
 
@@ -173,23 +150,99 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["key", "text_id", "n_shingles", "set_id", "bands"])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of text ids whose full sets are similar."""
+def _centres(classes: DataFrame) -> DataFrame:
+    """(``a``, ``b``): each text beside the centres ``b`` of the bands it shares."""
+    in_bands = classes.select("text_id", F.explode("bands").alias("band"))
+    crowded = in_bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(in_bands.join(crowded, "band"), "bands")
+    company = shared.groupBy("text_id").agg(F.sum("n").alias("company"))
+    centres = (shared.join(company, "text_id").groupBy("band")
+               .agg(F.max(F.struct("company", "text_id")).alias("centre")))
+    return (shared.join(centres, "band").where("text_id <> centre.text_id")
+            .select(F.col("text_id").alias("a"), F.col("centre.text_id").alias("b")).distinct())
+
+
+def _differences(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """For each text ``a`` and centre ``b`` the elements that only one of them has.
+
+    With sets x and y, similarity is at least p% if (100 + p) times the number of
+    elements in which they differ is at most (100 - p) (|x| + |y|). ``excess`` is what
+    a's difference from the centre adds to the left side, less a's share of the right;
+    ``reach`` is the centre's share. So a and b are similar if excess <= reach, and two
+    texts of one centre if their excesses sum to at most 2 (100 + p) times the number of
+    differences that they have in common.
+    """
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for few, sets in _sets(batches):
+            excess, reach, only = [], [], []
+            for a, b in sets:
+                only.append(np.setxor1d(a, b, assume_unique=True).view(np.int64))
+                excess.append((100 + percent) * len(only[-1]) - (100 - percent) * len(a))
+                reach.append((100 - percent) * len(b))
+            yield pa.RecordBatch.from_arrays(
+                [few.column("a"), few.column("b"), pa.array(excess, pa.int64()), pa.array(reach, pa.int64()),
+                 pa.array(only, pa.list_(pa.int64()))], names=["a", "b", "excess", "reach", "only"])
+
+    return stored(_with_texts(stored(pairs, "pairs"), texts)
+                  .mapInArrow(differ, "a long, b long, excess long, reach long, only array<long>"), "differences")
+
+
+def _pairs_apart(near: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of texts of one centre, in different ``groups``, that may be similar.
+
+    Such a pair has a text that is not similar to the centre, so its excess is above the
+    centre's reach; the other's is at least minus that. This bounds how many common
+    differences a text needs with any partner. In an order from rare to frequent, the
+    first common one has all others after it, in both texts; ``left`` counts them.
+    """
+    placed = (near.join(groups.select(F.col("node").alias("a"), "root"), "a", "left")
+              .withColumn("root", F.coalesce("root", "a")))
+    split = placed.groupBy("b").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi")
+    single = (placed.join(split, "b", "left_semi")
+              .select("a", "b", "root", "excess", "reach", F.explode("only").alias("element")))
+    common = (single.groupBy("b", "element").agg(F.count("*").alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi"))
+              .where("lo <> hi").select("b", "element", "n"))
+    order = Window.partitionBy("a", "b").orderBy(F.desc("n"), F.desc("element"))
+    weight = 2 * (100 + percent)
+    first = stored(single.join(common, ["b", "element"]).withColumn("left", F.row_number().over(order))
+                   .where(f"{weight} * left >= excess + IF(excess > reach, -reach, reach)"), "elements")
+    return (first.alias("x").join(first.alias("y"), F.expr(
+        f"x.b = y.b AND x.element = y.element AND x.root < y.root AND "
+        f"{weight} * least(x.left, y.left) >= x.excess + y.excess"))
+        .select(F.greatest("x.a", "y.a").alias("a"), F.least("x.a", "y.a").alias("b")).distinct())
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) of text ids with ``text_a`` and ``text_b``."""
     needed = pairs.select(F.col("a").alias("text_id")).union(pairs.select("b")).distinct()
     one = (texts.join(needed, "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text")))
     one = stored(one, "texts")
-    both = (pairs.join(one.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b")
+    return (pairs.join(one.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(one.select(F.col("text_id").alias("a"), F.col("text").alias("text_a")), "a"))
 
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[tuple[np.ndarray, np.ndarray]]]]:
+    """A few rows at a time, with the shingles of both texts of each row. Rows come in
+    the order of ``a``, so its set is kept from row to row."""
+    last, elements = None, None
+
+    def both(few: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        nonlocal last, elements
+        for a, text_a, text_b in zip(few.column("a").to_pylist(), few.column("text_a"), few.column("text_b")):
+            if a != last:
+                last, elements = a, shingles(text_a.as_py())
+            yield elements, shingles(text_b.as_py())
+
+    for batch in batches:
+        for few in slices(batch, 100):
+            yield few, both(few)
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of text ids whose full sets are similar."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, elements = None, None
-        for batch in batches:
-            for few in slices(batch, 100):
-                keep = []
-                for b, text_a, text_b in zip(few.column("b").to_pylist(), few.column("text_a"), few.column("text_b")):
-                    if b != last:
-                        last, elements = b, shingles(text_b.as_py())
-                    keep.append(similar(shingles(text_a.as_py()), elements, percent))
-                yield few.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return both.mapInArrow(compare, "a long, b long")
+        for few, sets in _sets(batches):
+            keep = [similar(a, b, percent) for a, b in sets]
+            yield few.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return _with_texts(pairs, texts).mapInArrow(compare, "a long, b long")
