@@ -113,14 +113,15 @@ def group_near_duplicates(rows: DataFrame, percent: int = 75, key: str = "doc_id
     sets = stored(texts.mapInArrow(_sketches, "key long, text_id long, n_shingles long, "
                                               "set_id long, bands array<long>"), "sketches")
     filled = sets.where("n_shingles > 0")
-    classes = stored(filled.groupBy("set_id").agg(F.min(F.struct("text_id", "n_shingles", "bands")).alias("one"))
+    classes = stored(filled.groupBy("set_id").agg(F.min(F.struct("text_id", "key", "n_shingles", "bands")).alias("one"))
                      .select("set_id", "one.*"), "classes")
-    near = _differences(_centres(classes), texts, percent)
+    rows_of = texts, classes.select("text_id", "key")
+    near = _differences(_centres(classes), rows_of, percent)
     links = near.where("excess <= reach").select("a", "b")
     groups = components(links)
     rest = stored(_pairs_apart(near, groups, percent), "pairs")
     if not rest.isEmpty():
-        groups = components(links.union(_confirmed(rest, texts, percent)))
+        groups = components(links.union(_confirmed(rest, rows_of, percent)))
 
     roots = (classes.select("set_id", "text_id")
              .join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
@@ -162,7 +163,7 @@ def _centres(classes: DataFrame) -> DataFrame:
             .select(F.col("text_id").alias("a"), F.col("centre.text_id").alias("b")).distinct())
 
 
-def _differences(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _differences(pairs: DataFrame, rows_of: tuple[DataFrame, DataFrame], percent: int) -> DataFrame:
     """For each text ``a`` and centre ``b`` the elements that only one of them has.
 
     With sets x and y, similarity is at least p% if (100 + p) times the number of
@@ -183,7 +184,7 @@ def _differences(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 [few.column("a"), few.column("b"), pa.array(excess, pa.int64()), pa.array(reach, pa.int64()),
                  pa.array(only, pa.list_(pa.int64()))], names=["a", "b", "excess", "reach", "only"])
 
-    return stored(_with_texts(stored(pairs, "pairs"), texts)
+    return stored(_with_texts(stored(pairs, "pairs"), *rows_of)
                   .mapInArrow(differ, "a long, b long, excess long, reach long, only array<long>"), "differences")
 
 
@@ -212,10 +213,13 @@ def _pairs_apart(near: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         .select(F.greatest("x.a", "y.a").alias("a"), F.least("x.a", "y.a").alias("b")).distinct())
 
 
-def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``pairs`` (``a``, ``b``) of text ids with ``text_a`` and ``text_b``."""
+def _with_texts(pairs: DataFrame, texts: DataFrame, sources: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) of text ids with ``text_a`` and ``text_b``. ``sources``
+    names one row for each text, so that the many copies of a text never meet."""
     needed = pairs.select(F.col("a").alias("text_id")).union(pairs.select("b")).distinct()
-    one = (texts.join(needed, "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text")))
+    needed = sources.join(needed, "text_id").alias("source")
+    one = (texts.alias("text").join(needed, F.expr("source.text_id = text.text_id AND source.key <=> text.key"), "left_semi")
+           .groupBy("text_id").agg(F.first("text.text").alias("text")))
     one = stored(one, "texts")
     return (pairs.join(one.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(one.select(F.col("text_id").alias("a"), F.col("text").alias("text_a")), "a"))
@@ -238,11 +242,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, I
             yield few, both(few)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, rows_of: tuple[DataFrame, DataFrame], percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) of text ids whose full sets are similar."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for few, sets in _sets(batches):
             keep = [similar(a, b, percent) for a, b in sets]
             yield few.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return _with_texts(pairs, texts).mapInArrow(compare, "a long, b long")
+    return _with_texts(pairs, *rows_of).mapInArrow(compare, "a long, b long")
