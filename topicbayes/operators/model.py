@@ -112,6 +112,23 @@ class NaiveBayesModel:
         return self.term_weights().select("term", *[exact_weight(F.col(f"w{i}")).alias(f"w{i}")
                                                     for i in range(self.n_classes)])
 
+    def emphasised_weights(self) -> DataFrame:
+        """``exact_weights`` times each term's ``emphasis``, which comes along.
+
+        The emphasis is 1 for a term spread evenly over the trained classes and
+        nears 2 for one that occurs in a single class: 2 less the entropy of the
+        classes given the term, as a share of its maximum."""
+        if self.n_classes == 1:
+            return self.exact_weights().withColumn("emphasis", F.lit(WEIGHT_UNITS))
+        rates = [(self._count(c) + 1) / F.lit(float(c.n_tokens + self.vocab_size)) for c in self.classes]
+        shares = self.matrix.select("*", *[(r / sum(rates[1:], rates[0])).alias(f"q{i}") for i, r in enumerate(rates)])
+        logs = [F.col(f"q{i}") * F.log(f"q{i}") for i in range(self.n_classes)]
+        emphasis = F.lit(2.0) + sum(logs[1:], logs[0]) / F.lit(math.log(self.n_classes))
+        return shares.withColumn("emphasis", emphasis).select(
+            "term", exact_weight(F.col("emphasis")).alias("emphasis"),
+            *[exact_weight(F.col("emphasis") * F.log1p(self._count(c).cast("double"))).alias(f"w{i}")
+              for i, c in enumerate(self.classes)])
+
     def term_count_columns(self) -> DataFrame:
         """One row per vocabulary term: ``term, n0 .. n{K-1}`` over trained classes."""
         return self.matrix.select("term", *[self._count(c).alias(f"n{i}")

@@ -20,10 +20,10 @@ is a plain column expression and all classes of a document live in one row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicbayes.operators.model import NaiveBayesModel, summed_weight
+from topicbayes.operators.model import WEIGHT_UNITS, NaiveBayesModel, summed_weight
 from topicbayes.operators.tokens import term_bags, token_occurrences
 
 # Scores are compared after rounding to this many decimals; among classes
@@ -31,24 +31,27 @@ from topicbayes.operators.tokens import term_bags, token_occurrences
 SCORE_DECIMALS = 6
 
 
-def document_sums(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
+def document_sums(model: NaiveBayesModel, docs: DataFrame, emphasise: bool = False) -> DataFrame:
     """``doc_id, n_tokens, s0 .. s{K-1}`` for documents with at least one token.
 
-    ``s_i`` is the sum over the document's tokens of ln(1 + n(w, class i))."""
+    ``s_i`` is the sum over the document's tokens of ln(1 + n(w, class i)). With
+    ``emphasise`` each token counts by its term's emphasis, in ``n_tokens`` too; a
+    term outside the vocabulary counts once."""
     k = model.n_classes
     occ = token_occurrences(docs.select("doc_id", "text"), model.stop)
-    weights = model.exact_weights()
+    weights = model.emphasised_weights() if emphasise else model.exact_weights()
+    emphasis = F.coalesce("emphasis", F.lit(WEIGHT_UNITS))
     if model.broadcastable:
         joined = occ.join(F.broadcast(weights), "term", "left")
         aggs = [summed_weight(F.coalesce(F.sum(f"w{i}"), F.lit(0))).alias(f"s{i}")
                 for i in range(k)]
-        aggs.append(F.count(F.lit(1)).alias("n_tokens"))
+        length = summed_weight(F.sum(emphasis)) if emphasise else F.count(F.lit(1))
     else:
         joined = term_bags(occ).join(weights, "term", "left")
         aggs = [summed_weight(F.coalesce(F.sum(F.col("tf") * F.col(f"w{i}")), F.lit(0))).alias(f"s{i}")
                 for i in range(k)]
-        aggs.append(F.sum("tf").alias("n_tokens"))
-    return joined.groupBy("doc_id").agg(*aggs)
+        length = summed_weight(F.sum(F.col("tf") * emphasis)) if emphasise else F.sum("tf")
+    return joined.groupBy("doc_id").agg(*aggs, length.alias("n_tokens"))
 
 
 def _with_empty_documents(sums: DataFrame, docs: DataFrame, k: int) -> DataFrame:
@@ -79,21 +82,23 @@ def _best(cands: list[Column]) -> Column:
 
 
 def scored_documents(model: NaiveBayesModel, docs: DataFrame,
-                     keep_empty: bool = False) -> DataFrame:
+                     keep_empty: bool = False, emphasise: bool = False) -> DataFrame:
     """Per-document sums, with token-less documents added when asked."""
-    sums = document_sums(model, docs)
+    sums = document_sums(model, docs, emphasise)
     if keep_empty:
         sums = _with_empty_documents(sums, docs, model.n_classes)
     return sums
 
 
-def predict(model: NaiveBayesModel, docs: DataFrame, keep_empty: bool = False) -> DataFrame:
+def predict(model: NaiveBayesModel, docs: DataFrame, keep_empty: bool = False,
+            emphasise: bool = False) -> DataFrame:
     """``doc_id, label, log_score``: the best class of every document.
 
     Documents left without tokens get no row, unless ``keep_empty``, in which
-    case they are scored by the prior alone."""
+    case they are scored by the prior alone. ``emphasise`` gives extra weight to
+    words that identify a class."""
     best = _best(_candidates(model))
-    return (scored_documents(model, docs, keep_empty)
+    return (scored_documents(model, docs, keep_empty, emphasise)
             .select("doc_id", best.alias("b"))
             .select("doc_id", F.col("b.label").alias("label"),
                     F.col("b.score").alias("log_score")))
@@ -139,6 +144,31 @@ def prediction_margin(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
                       (F.col("r")[0]["score"] - F.col("r")[1]["score"]).alias("margin"))
 
 
+def explain_predictions(model: NaiveBayesModel, docs: DataFrame, k: int = 5) -> DataFrame:
+    """``doc_id, rank, label, runner_up, term, tf, contribution``: the ``k`` words
+    of each document that did most to put its class ahead of the runner-up.
+
+    A word's contribution is its count times the difference of its two log
+    likelihoods. Only contributions above 0 after rounding count; ties go by term.
+    A model with a single class has no runner-up and gives no rows."""
+    weights = model.term_weights()
+    if model.broadcastable:
+        weights = F.broadcast(weights)
+
+    def log_likelihood(label: str) -> Column:
+        cases = [F.when(F.col(label) == c.label, F.coalesce(f"w{i}", F.lit(0.0)) - F.lit(model.log_denominator(c)))
+                 for i, c in enumerate(model.classes)]
+        return F.coalesce(*cases)
+
+    words = (term_bags(token_occurrences(docs.select("doc_id", "text"), model.stop)).join(weights, "term", "left")
+             .join(prediction_margin(model, docs).where(F.col("runner_up").isNotNull()), "doc_id")
+             .withColumn("contribution", F.col("tf") * (log_likelihood("label") - log_likelihood("runner_up")))
+             .withColumn("rounded", F.round("contribution", SCORE_DECIMALS)).where("rounded > 0"))
+    order = Window.partitionBy("doc_id").orderBy(F.desc("rounded"), "term")
+    return (words.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("doc_id", "rank", "label", "runner_up", "term", "tf", "contribution"))
+
+
 def lookup_term_counts(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     """``doc_id, term, tf, label, n``: each distinct term of each document
     with its count in every trained class, 0 when never seen."""

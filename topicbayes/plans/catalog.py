@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicbayes.functions.text import DEFAULT_CATEGORIES, normalise_categories
-from topicbayes.operators import approx, evaluation, labels, model, scoring, tokens
-from topicbayes.plans import jobs
+from topicbayes.operators import approx, evaluation, labels, model, scoring, tokens, topic_sets
+from topicbayes.plans import jobs, promotion
 from topicbayes.plans.storage import run_folder
 from topicbayes.sources import model_store
 from topicbayes.sources.sinks import ordered_predictions
@@ -236,6 +236,18 @@ def test_prediction_margins(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.prediction_margin(_model(t), t.test_docs)
 
 
+def explain_test_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The five words that did most for each test document's class."""
+    t = _tables(spark, folder)
+    return scoring.explain_predictions(_model(t), t.test_docs)
+
+
+def assign_test_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """All topics that fit each test document, or none."""
+    t = _tables(spark, folder)
+    return topic_sets.assign_topics(topic_sets.train_topic_sets(t.train_docs, t.train_topics, t.stoplist()), t.test_docs)
+
+
 def test_unseen_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per test story, the share of token occurrences outside the vocabulary."""
     t = _tables(spark, folder)
@@ -269,6 +281,17 @@ def classify_from_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.predict(saved, _tables(later, folder).test_docs)
 
 
+def retrain_and_promote_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Put a model of the even doc_ids into service, retrain on all documents and
+    switch to the new model if it is no less accurate."""
+    t = _tables(spark, folder)
+    path = run_folder(spark, "models")
+    current = model.train(t.train_docs.where("doc_id % 2 = 0"), t.train_topics, t.stoplist())
+    model_store.save_model(current, f"{path}/current")
+    model_store.put_in_service(spark, path, "current")
+    return promotion.promote_if_no_worse(_model(t), current, path, t.test_docs, t.test_topics)
+
+
 def merge_new_training_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Save a model of even doc_ids, merge the odd ones in (twice, counted once)."""
     t = _tables(spark, folder)
@@ -363,6 +386,15 @@ def training_size_curve(spark: SparkSession, folder: str) -> DataFrame:
                                t.stoplist())
 
 
+def emphasis_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Test accuracy of the plain model and with extra weight on words that identify a topic."""
+    t = _tables(spark, folder)
+    m = _model(t)
+    plain, weighted = (evaluation.accuracy(scoring.predict(m, t.test_docs, emphasise=e), t.test_topics)
+                       .select(F.lit(e).alias("weighted"), "*") for e in (False, True))
+    return plain.unionByName(weighted)
+
+
 def accuracy_against_claim(spark: SparkSession, folder: str) -> DataFrame:
     """Test accuracy next to the above-95% claim: graded as usual, and also
     with gold codes compared case-insensitively and trimmed, which shows how

@@ -105,6 +105,22 @@ def load_model(spark: SparkSession, folder: str,
     return NaiveBayesModel(matrix, cats, stats, int(meta["vocab_size"]), stop, broadcast_terms)
 
 
+def put_in_service(spark: SparkSession, folder: str, name: str) -> None:
+    """Record that the model saved in ``folder/name`` is the one to use. The
+    record is one new row, so a failure leaves the earlier model in service."""
+    if current_version(spark, f"{folder}/{name}") is None:
+        raise FileNotFoundError(f"no committed model in {folder}/{name}")
+    latest = current_version(spark, f"{folder}/service")
+    version = latest["v"] + 1 if latest else 0
+    spark.createDataFrame([(name,)], "name string").write.mode("overwrite").parquet(f"{folder}/service/log/v={version}")
+
+
+def model_in_service(spark: SparkSession, folder: str) -> str | None:
+    """The name that ``put_in_service`` recorded last, or None."""
+    latest = current_version(spark, f"{folder}/service")
+    return latest["name"] if latest else None
+
+
 def merge_batch(spark: SparkSession, folder: str, docs: DataFrame, topics: DataFrame,
                 batch_id: str) -> bool:
     """Add the counts of newly labelled documents to a saved model.
