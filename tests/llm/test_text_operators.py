@@ -169,6 +169,19 @@ def test_site_templates_are_deleted(spark):
         {i: f"text {i}\nlicence" for i in range(12)} | {99: "join us", 100: ""}
 
 
+def test_articles_are_not_taken_for_templates(spark):
+    """Made-up sites: one serves a story at many urls, in another a few of many pages
+    share a table, and a third has the same article inside a wrapper on every page."""
+    rows = [(i, f"http://a.example/?from={i}", f"<head><link href='/{i}'></head><div><p>the story</p></div>") for i in range(12)]
+    rows += [(100 + i, f"http://b.example/{i}", f"<p>text {i}</p>" + "<table><td>results</table>" * (i < 12)) for i in range(150)]
+    rows += [(300 + i, f"http://c.example/{i}", f"<div>join us<article>news</article></div><article>text {i}</article>")
+             for i in range(12)]
+    found = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.key: r.text for r in found.collect()} == \
+        {i: "the story" for i in range(12)} | {100 + i: f"text {i}" + "\nresults" * (i < 12) for i in range(150)} | \
+        {300 + i: f"news\ntext {i}" for i in range(12)}
+
+
 def test_toxicity_on_held_out_documents(spark):
     found = queries.score_document_toxicity(spark, data_folder("sf0.1")).where("held_out")
     labels = spark.read.parquet(data_folder("sf0.1") + "/labels.parquet")

@@ -2,10 +2,10 @@
 
 Sites repeat the same elements on page after page. Every container element of a
 page is hashed with all that it holds; Spark counts the hashes for each host, and
-elements that stand on many pages of a host are deleted. What a template fills
-anew on every page, such as menus, adverts or reader comments, is told by its tag,
-role or class. Paragraphs and headings are never deleted for recurring: articles
-quote, and carry licence lines.
+elements that stand on a good share of a host's different pages are deleted. What a
+template fills anew on every page, such as menus, adverts or reader comments, is told
+by its tag, role or class. Paragraphs and headings are never deleted for recurring:
+articles quote, and carry licence lines. Nor are articles inside a recurring element.
 """
 
 from __future__ import annotations
@@ -64,20 +64,22 @@ class _Open:
 
     __slots__ = ("tag", "noise", "article", "first", "digest")
 
-    def __init__(self, tag: str, noise: bool, article: bool, first: int):
+    def __init__(self, tag: str, noise: bool, article: int, first: int):
+        # article: how many articles the element is in, itself included
         self.tag, self.noise, self.article, self.first = tag, noise, article, first
         self.digest = xxhash.xxh3_64(tag)
 
 
 class PageReader:
     """Collects a page's text blocks and the hashes of its container elements;
-    blocks under an element whose hash is in ``templates`` are dropped."""
+    blocks under an element whose hash is in ``templates`` are dropped, except those of
+    articles that begin inside it."""
 
     def __init__(self, templates: frozenset[int] = frozenset()):
         self._templates, self.subtrees = templates, set()
-        self._blocks: list[tuple[str, bool]] = []
+        self._blocks: list[tuple[str, int]] = []
         self._text: list[str] = []
-        self._open = [_Open("", False, False, 0)]
+        self._open = [_Open("", False, 0, 0)]
         self._articles = False
 
     def read(self, html: str | None) -> PageReader:
@@ -122,7 +124,7 @@ class PageReader:
             self._articles = True
         # An article stands on its own, even inside an unclosed menu or advert.
         inside = noise if article and not outer.article else outer.noise or noise
-        self._open.append(_Open(tag, inside, outer.article or article, len(self._blocks)))
+        self._open.append(_Open(tag, inside, outer.article + article, len(self._blocks)))
 
     def _end_tag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -156,7 +158,7 @@ class PageReader:
             self.subtrees.add(digest)
             if digest in self._templates:
                 self._flush()
-                del self._blocks[element.first:]
+                self._blocks[element.first:] = [b for b in self._blocks[element.first:] if b[1] > element.article]
 
     def _flush(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -175,22 +177,26 @@ def _marked(attrs: str) -> bool:
     return False
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 10, key: str = "page_id", url: str = "url",
-                      html: str = "html") -> DataFrame:
-    """``key``, ``url`` and ``text`` for every page; an element counts as a template from
-    ``min_pages`` pages of its host on.
+def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.1, key: str = "page_id",
+                      url: str = "url", html: str = "html") -> DataFrame:
+    """``key``, ``url`` and ``text`` for every page; an element counts as a template if
+    at least ``min_pages`` pages of its host have it, and ``min_share`` of them all.
 
     A null or empty page has the text "". Pages without a host (null or relative
-    url) keep their recurring elements. Repeated rows count as one page.
+    url) keep their recurring elements. Pages of a host with the same text count as
+    one, whether a row is repeated or a page is served at several urls.
     """
     rows = spread(pages.select(F.col(key).cast("long").alias("key"), F.col(url).cast("string").alias("url"),
                                F.col(html).cast("string").alias("html")), "key")
     rows = rows.select("key", "url", F.xxhash64("url", "html").alias("page"),
                        F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)).alias("host"),
                        "html")
-    found = rows.where("host <> ''").mapInArrow(_subtrees, "page long, host string, subtree long")
+    found = rows.where("host <> ''").mapInArrow(_subtrees, "page long, host string, content long, subtrees array<long>")
     found = stored(found, "subtrees")
-    templates = (found.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
+    hosts = found.groupBy("host").agg(F.count_distinct("content").alias("pages"))
+    found = found.select("page", "host", "content", F.explode("subtrees").alias("subtree"))
+    templates = (found.groupBy("host", "subtree").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= min_pages)
+                 .join(hosts, "host").where(F.col("n") >= min_share * F.col("pages")).select("host", "subtree"))
     deleted = (found.join(templates, ["host", "subtree"]).groupBy("page")
                .agg(F.collect_set("subtree").alias("templates")))
     return (rows.drop("host").join(stored(deleted, "templates"), "page", "left")
@@ -200,10 +206,12 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, key: str = "page_id
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for few in slices(batch):
-            out = [(page, host, subtree) for page, host, html in zip(*(few.column(c).to_pylist() for c in ("page", "host", "html")))
-                   for subtree in PageReader().read(html).subtrees]
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["page", "host", "subtree"])
+            read = [PageReader().read(html) for html in few.column("html").to_pylist()]
+            contents = [xxhash.xxh3_64_intdigest(r.text().encode("utf-8", "surrogatepass")) - 2**63 for r in read]
+            yield pa.RecordBatch.from_arrays(
+                [few.column("page"), few.column("host"), pa.array(contents, pa.int64()),
+                 pa.array([list(r.subtrees) for r in read], pa.list_(pa.int64()))],
+                names=["page", "host", "content", "subtrees"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
