@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before it kept. All but the last
 return the columns of ``documents``, so stages can be run, stored and resumed one
-by one.
+by one. What a stage finds holds for single rows, also where ids are null or repeated.
 """
 
 from __future__ import annotations
@@ -16,21 +16,24 @@ from topicbayes.llm.storage import stored, table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose worst passage scores below 0.5."""
-    scores = toxicity.score_toxicity(docs, table(spark, sf_dir, "labels"))
-    return _only(docs, scores.where("score < 0.5"))
+    rows = _numbered(docs)
+    scores = toxicity.score_toxicity(rows, table(spark, sf_dir, "labels"), row="row")
+    return _only(rows, scores.where("score < 0.5").select("row"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the least id, of each group."""
-    groups = near_duplicates.group_near_duplicates(docs, percent=75)
-    return _only(docs, groups.where("key <=> component"))
+    rows = _numbered(docs)
+    groups = near_duplicates.group_near_duplicates(rows, percent=75, key="row")
+    return _only(rows, groups.where("key = component").select(F.col("key").alias("row")))
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut 50-word passages that an earlier document has; documents of which
     nothing is left go. Documents without such a passage stay as they are."""
-    left = repeated_passages.remove_repeated_passages(docs, window=50).where("n_removed > 0")
-    joined = docs.join(stored(left.select(F.col("key").alias("doc_id"), "kept"), "cut"), "doc_id", "left")
+    rows = _numbered(docs)
+    left = repeated_passages.remove_repeated_passages(rows, window=50, key="row").where("n_removed > 0")
+    joined = rows.join(stored(left.select(F.col("key").alias("row"), "kept"), "cut"), "row", "left")
     text = F.coalesce("kept", "text")
     return (joined.where("kept IS NULL OR kept <> ''")
             .select(*(text.alias(c) if c == "text" else F.length(text).cast("long").alias(c) if c == "n_chars"
@@ -54,7 +57,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is among the ``kept`` keys (null ids too)."""
-    kept = stored(kept.select(F.col("key").alias("kept_id")).distinct(), "kept")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each ``row``, in the order of their ids,
+    null ids last. Stored, so that a row keeps its number."""
+    placed = docs.withColumn("row", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "row")
+    return stored(placed.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose ``row`` is among the ``kept`` ones."""
+    return rows.join(stored(kept, "kept"), "row", "left_semi").drop("row")

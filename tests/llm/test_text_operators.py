@@ -250,3 +250,26 @@ def test_pipeline_keeps_clean_documents(spark):
         kept = stage(spark, docs, data_folder("sf0.01"))
         assert kept.columns == docs.columns
         assert 0.7 * docs.count() < kept.count() <= docs.count(), name
+
+
+def test_pipeline_decides_by_row(spark, tmp_path):
+    """Made-up documents with null and repeated ids; a few words stand for toxic ones."""
+    import corpus_pipeline
+    rng = random.Random(5)
+
+    def kept(stage, rows):
+        found = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+        return sorted(((r.doc_id, r.text) for r in found), key=str)
+
+    bad, good = ([" ".join(rng.choices(WORDS[i:i + 30], k=40)) for _ in range(102)] for i in (0, 100))
+    spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(i, (bad if i % 2 else good)[i // 2]) for i in range(200)]
+    rows += [(None, bad[100]), (None, good[100]), (500, bad[101]), (500, good[101])]
+    assert kept(corpus_pipeline.drop_toxic, rows) == sorted((r for r in rows if r[1] in good), key=str)
+
+    rows = [(None, words(0, 60)), (None, words(0, 60)), (None, words(100, 60)), (7, words(200, 60)), (7, words(200, 60)), (7, None)]
+    assert kept(corpus_pipeline.drop_near_duplicates, rows) == sorted({*rows}, key=str)
+
+    rows = [(1, words(0, 60)), *((i, f"{words(0, 60)} end{n}") for n, i in enumerate((7, 7, None, None)))]
+    assert kept(corpus_pipeline.remove_repeats, rows) == sorted(
+        [(1, words(0, 60)), (7, "end0"), (7, "end1"), (None, "end2"), (None, "end3")], key=str)

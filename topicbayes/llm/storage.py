@@ -13,12 +13,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def keyed_text(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """``rows`` as (key long, text string), spread over the cluster's cores.
-    Other columns are left behind, so their names cannot clash with those that
-    an operator adds."""
+def keyed_text(rows: DataFrame, key: str, text: str, row: str | None = None) -> DataFrame:
+    """``rows`` as (key long, text string), spread over the cluster's cores, with the
+    column ``row`` as (row long) if one is named. Other columns are left behind, so
+    their names cannot clash with those that an operator adds."""
+    own = [F.col(row).cast("long").alias("row")] if row else []
     return spread(rows.select(F.col(key).cast("long").alias("key"),
-                              F.col(text).cast("string").alias("text")), "key")
+                              F.col(text).cast("string").alias("text"), *own), "row" if row else "key")
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:

@@ -188,8 +188,9 @@ def train(texts: list[str | None], labels: list[int], seed: int = 1) -> Toxicity
 
 
 def score_toxicity(rows: DataFrame, labels: DataFrame, sample: int = SAMPLE, key: str = "doc_id",
-                   text: str = "text", toxic: str = "toxic") -> DataFrame:
-    """``key``, ``held_out`` and ``score`` (0 to 1) for every row.
+                   text: str = "text", toxic: str = "toxic", row: str | None = None) -> DataFrame:
+    """``key``, ``held_out`` and ``score`` (0 to 1) for every row, and its ``row``, if a
+    column is named that tells apart rows with equal keys.
 
     The model is trained on the texts of at most ``sample`` labelled keys outside
     the held-out fifth. A null or empty text is scored as one empty window. Rows
@@ -200,7 +201,8 @@ def score_toxicity(rows: DataFrame, labels: DataFrame, sample: int = SAMPLE, key
              .where("key IS NOT NULL AND toxic IS NOT NULL").where(~held_out(F.col("key")))
              .groupBy("key").agg(F.max("toxic").alias("toxic"))
              .orderBy(F.xxhash64("key"), "key").limit(sample))
-    texts = keyed_text(rows, key, text)
+    texts = keyed_text(rows, key, text, row)
+    own = ["row"] if row else []
     examples = texts.join(F.broadcast(marks), "key").orderBy("key", "text").limit(sample).toPandas()
     model = train(examples["text"].tolist(), examples["toxic"].tolist()) if len(examples) else None
 
@@ -210,7 +212,8 @@ def score_toxicity(rows: DataFrame, labels: DataFrame, sample: int = SAMPLE, key
                 found = model.scores(few.column("text").to_pylist()) if model else np.full(few.num_rows, 0.5)
                 if model:
                     model.trim()
-                yield pa.RecordBatch.from_arrays([few.column("key"), pa.array(found)], names=["key", "score"])
+                yield pa.RecordBatch.from_arrays([few.column("key"), pa.array(found), *map(few.column, own)],
+                                                 names=["key", "score", *own])
 
-    return (texts.mapInArrow(score, "key long, score double")
-            .select("key", F.coalesce(held_out(F.col("key")), F.lit(False)).alias("held_out"), "score"))
+    return (texts.mapInArrow(score, "key long, score double" + ", row long" * len(own))
+            .select("key", F.coalesce(held_out(F.col("key")), F.lit(False)).alias("held_out"), "score", *own))
