@@ -209,6 +209,19 @@ def test_vector_search_recall(spark):
     assert vector_search.search(table.where("vec_id < 0"), table, k=10).count() == 0
 
 
+@pytest.mark.parametrize("size, longest", [(300, 1), (16, 5)])
+def test_vector_search_recall_far_from_the_query(size, longest):
+    """Many dimensions with mixed norms, and one vector much longer than all others."""
+    rng = np.random.default_rng(6)
+    vectors = rng.standard_normal((3000, size)) * rng.uniform(0.5, 1, (3000, 1))
+    vectors[7] *= longest
+    found = vector_search.CollisionIndex(np.arange(3000), vectors).nearest_of(np.arange(0, 3000, 100), vectors[::100], 10)
+    exact = vectors[::100] @ vectors.T
+    exact[np.arange(30), np.arange(0, 3000, 100)] = -np.inf
+    hits = sum(len(set(np.argsort(-e)[:10]) & set(found[found["query"] == 100 * i]["key"])) for i, e in enumerate(exact))
+    assert hits >= 270
+
+
 def test_sampled_pieces_are_lossless_and_reproducible(docs):
     model = f"{FILES}/piece_bpe_32k.model"
     encoded = sampled_pieces.encode_pieces(docs, model)

@@ -5,7 +5,8 @@ distance, and are projected onto random lines. Each line keeps them as a sorted
 array. A query opens a window around its own place on every line; a vector that
 lies in enough windows is verified with the exact product. If too few near ones
 turn up, all windows grow (virtual rehashing: the arrays stay as they are) and
-counting goes on with what they newly cover.
+counting goes on with what they newly cover. Windows that still hold too few near
+ones cover most of the array; then every vector is verified.
 
 Vectors are dealt out to blocks, each with its own arrays, and queries to batches;
 every batch meets every block, and the best of all blocks are the result.
@@ -39,10 +40,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_
     part, nor do those of another length than most, or with a null key.
     """
     vectors, queries = _usable(vectors, key, vector), _usable(queries, key, vector)
-    sizes = vectors.groupBy(F.size("vector").alias("size")).agg(
-        F.count("*").alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)).alias("square"))
+    sizes = vectors.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"))
     most = sizes.orderBy(F.desc("n"), "size").first()
-    size, count, norm = (most["size"], most["n"], most["square"] ** 0.5) if most else (0, 0, 1.0)
+    size, count = (most["size"], most["n"]) if most else (0, 0)
     vectors, queries = vectors.where(F.size("vector") == size), queries.where(F.size("vector") == size)
     blocks = max(1, -(-count // BLOCK_VECTORS))
     batches = max(1, -(-queries.count() // BATCH_QUERIES))
@@ -57,7 +57,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_
     def find(block: pd.DataFrame, batch: pd.DataFrame) -> pd.DataFrame:
         if not len(block) or not len(batch):
             return pd.DataFrame({"query": [], "key": [], "score": []})
-        return CollisionIndex(block["key"].to_numpy(), np.stack(block["vector"]), norm).nearest_of(
+        return CollisionIndex(block["key"].to_numpy(), np.stack(block["vector"])).nearest_of(
             batch["key"].to_numpy(), np.stack(batch["vector"]), k)
 
     found = (rows.groupBy("block", "batch").cogroup(asked.groupBy("block", "batch"))
@@ -74,11 +74,12 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
 
 
 class CollisionIndex:
-    """Sorted projections of the vectors of one block, none longer than ``norm``."""
+    """Sorted projections of the vectors of one block."""
 
-    def __init__(self, keys: np.ndarray, vectors: np.ndarray, norm: float, seed: int = 1):
-        self.keys, self.vectors, self._longest = keys, vectors, norm
-        unit = vectors / norm
+    def __init__(self, keys: np.ndarray, vectors: np.ndarray, seed: int = 1):
+        self.keys, self.vectors = keys, vectors
+        self._longest = np.linalg.norm(vectors, axis=1).max()
+        unit = vectors / self._longest
         rest = np.sqrt(np.maximum(0, 1 - (unit * unit).sum(axis=1)))
         self._lines = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, LINES))
         places = (np.column_stack([unit, rest]) @ self._lines).T
@@ -109,9 +110,9 @@ class CollisionIndex:
             near = 1 - radius * radius / 2  # the cosine at this distance
             if (scores >= near * np.linalg.norm(vector) * self._longest).sum() >= k:
                 break
-        if len(found) < k:  # a small or far block: verify all of it
+        else:  # a small or far block: verify all of it
             found = np.flatnonzero(self.keys != query)
-            scores = self.vectors[found] @ vector
+            scores = (self.vectors @ vector)[found]
         # The order of a sum's terms moves its last bits: sum alike before ranking.
         if len(found) > k:
             found = found[scores >= np.partition(scores, -k)[-k] - 1e-9 * np.linalg.norm(vector) * self._longest]
