@@ -30,12 +30,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut 50-word passages that an earlier document has; documents of which
-    nothing is left go. Documents without such a passage stay as they are."""
+    nothing is left go. All other text stays as it is, with its line breaks."""
     rows = _numbered(docs)
     left = repeated_passages.remove_repeated_passages(rows, window=50, key="row").where("n_removed > 0")
-    joined = rows.join(stored(left.select(F.col("key").alias("row"), "kept"), "cut"), "row", "left")
-    text = F.coalesce("kept", "text")
-    return (joined.where("kept IS NULL OR kept <> ''")
+    left = left.select(F.col("key").alias("row"), "ranges", (F.col("n_removed") == F.col("n_words")).alias("gone"))
+    joined = rows.join(stored(left, "cut"), "row", "left")
+    parts = F.transform("ranges", lambda r: F.col("text").substr(r["start"] + 1, r["end"] - r["start"]))
+    text = F.coalesce(F.array_join(parts, ""), "text")
+    return (joined.where("gone IS NULL OR NOT gone")
             .select(*(text.alias(c) if c == "text" else F.length(text).cast("long").alias(c) if c == "n_chars"
                       else F.col(c) for c in docs.columns)))
 

@@ -286,3 +286,13 @@ def test_pipeline_decides_by_row(spark, tmp_path):
     rows = [(1, words(0, 60)), *((i, f"{words(0, 60)} end{n}") for n, i in enumerate((7, 7, None, None)))]
     assert kept(corpus_pipeline.remove_repeats, rows) == sorted(
         [(1, words(0, 60)), (7, "end0"), (7, "end1"), (None, "end2"), (None, "end3")], key=str)
+
+
+def test_pipeline_keeps_the_spacing_of_what_stays(spark):
+    """Made-up texts; the second loses a passage between its own lines, the third its end."""
+    import corpus_pipeline
+    rows = [(1, words(0, 60)), (2, f" é😀\tone\n\n{words(0, 60)}\n two\r\n\u00a0three  "), (3, f"four\n\n five\n{words(0, 60)}\n"),
+            (4, f"\n{words(0, 60)}\n")]
+    found = corpus_pipeline.remove_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id: r.text for r in found.collect()} == \
+        {1: words(0, 60), 2: " é😀\tone\n\ntwo\r\n\u00a0three  ", 3: "four\n\n five\n"}

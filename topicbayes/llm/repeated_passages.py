@@ -20,6 +20,7 @@ large shard; its windows are dealt out one by one instead, by their own hashes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -43,6 +44,7 @@ CROWDED = 5000
 
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 2**64)
+_WORD = re.compile(r"[^ \t-\r]+")
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -76,8 +78,10 @@ def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.
 
 def remove_repeated_passages(rows: DataFrame, window: int = 50, key: str = "doc_id",
                              text: str = "text") -> DataFrame:
-    """``key``, ``n_words``, ``n_removed`` and ``kept`` (the words left, joined by
-    one space) for every row.
+    """``key``, ``n_words``, ``n_removed``, ``kept`` (the words left, joined by one
+    space) and ``ranges`` for every row. The last are the places (``start``, ``end``,
+    in characters) of the text that stays if the removed words are cut with the white
+    space after them; null where nothing is removed.
 
     Words are what ASCII white space separates; a null, empty or blank text has
     none. Repeated keys do not make each other's words repeated. A row with a
@@ -103,7 +107,8 @@ def remove_repeated_passages(rows: DataFrame, window: int = 50, key: str = "doc_
                                      .alias("spans")))
     least = texts.groupBy("text_id").agg(F.min("key").alias("owner")).join(spans, "text_id", "left")
     return (texts.join(stored(least, "repeats"), "text_id", "left")
-            .mapInArrow(_remover(window), "key long, n_words long, n_removed long, kept string"))
+            .mapInArrow(_remover(window), "key long, n_words long, n_removed long, kept string, "
+                                           "ranges array<struct<start: int, end: int>>"))
 
 
 def _anchor_rows(window: int):
@@ -185,7 +190,7 @@ def _remover(window: int):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for few in slices(batch):
-                counts, removed, kept = [], [], []
+                counts, removed, kept, ranges = [], [], [], []
                 for key, owner, text, spans in zip(*(few.column(c).to_pylist()
                                                      for c in ("key", "owner", "text", "spans"))):
                     words = (text or "").encode().split()
@@ -198,8 +203,19 @@ def _remover(window: int):
                     counts.append(len(words))
                     removed.append(len(words) - int(keep.sum()))
                     kept.append(b" ".join(w for w, k in zip(words, keep.tolist()) if k).decode())
+                    ranges.append(None if keep.all() else _ranges(text, keep))
                 yield pa.RecordBatch.from_arrays(
                     [few.column("key"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
-                     pa.array(kept, pa.string())], names=["key", "n_words", "n_removed", "kept"])
+                     pa.array(kept, pa.string()),
+                     pa.array(ranges, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
+                    names=["key", "n_words", "n_removed", "kept", "ranges"])
 
     return remove
+
+
+def _ranges(text: str, keep: np.ndarray) -> list[dict[str, int]]:
+    """Where the text lies that stays; ``keep`` says it for each word."""
+    starts = [word.start() for word in _WORD.finditer(text)] + [len(text)]
+    turns = np.flatnonzero(np.diff(keep, prepend=True, append=True)).tolist()
+    edges = [0, *(starts[i] for i in turns), len(text)]
+    return [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2]) if a < b]
