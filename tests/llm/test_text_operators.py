@@ -233,6 +233,12 @@ def test_sampled_pieces_are_lossless_and_reproducible(docs):
     assert len({sampler.encode("internation", key) for key in range(200)}) > 1
 
 
+def test_long_words_are_sampled_from_end_to_start():
+    sampler = sampled_pieces.PieceSampler(f"{FILES}/piece_bpe_32k.model")
+    found = [np.frombuffer(sampler.encode("internation" * 200, key), "<i4") for key in range(300)]
+    assert len({tuple(ids[:60]) for ids in found}) > 290
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a.b/x", "p"), (2, "http://a.b/x", "p"), (3, None, None), (4, "http://b.a", "é"), (None, "u", "p")]
     captures = web_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), "2024-01-01T00:00:00Z")

@@ -75,7 +75,8 @@ class PieceSampler:
         return b"".join(map(self._sampled, words, chances.tolist()))
 
     def _sampled(self, word: str, chance: float) -> bytes:
-        """The segmentation of ``word`` whose share of 0..1 holds ``chance``."""
+        """The segmentation of ``word`` whose share of 0..1 holds ``chance``. A long word
+        uses up the random bits of ``chance``; new ones then follow from it and the place."""
         known = self._known.get(word)
         if known is None:
             known = self._known[word] = ([], [], [])
@@ -84,17 +85,20 @@ class PieceSampler:
         if at and chance < highs[at - 1]:
             return found[at - 1]
         lattice, end = self._lattice(word), len(word)
-        ids, low, size = [], 0.0, 1.0
+        ids, low, size, drawn = [], 0.0, 1.0, chance
         while end:
+            if size < 2.0**-30:
+                bits = mixed(np.array([chance]).view(np.uint64), self.seed + 1 + end)[0]
+                low, size, drawn = 0.0, 1.0, int(bits >> np.uint64(11)) * 2.0**-53
             sums, starts, pieces = lattice[end]
             total = sums[-1]
-            i = min(bisect_right(sums, (chance - low) / size * total), len(sums) - 1)
+            i = min(bisect_right(sums, (drawn - low) / size * total), len(sums) - 1)
             below = sums[i - 1] if i else 0.0
-            low, size = low + size * below / total, max(size * (sums[i] - below) / total, 5e-324)
+            low, size = low + size * below / total, size * (sums[i] - below) / total
             ids.append(pieces[i])
             end = starts[i]
         coded = np.array([x for piece in reversed(ids) for x in piece], "<i4").tobytes()
-        if low <= chance < low + size:
+        if drawn == chance and low <= chance < low + size:
             lows.insert(at, low)
             highs.insert(at, low + size)
             found.insert(at, coded)
