@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicbayes.llm import (near_duplicates, packing, page_text, repeated_passages, sampled_pieces,
-                            text_search, token_store, toxicity, vector_search, web_archive)
+from topicbayes.llm import (fingerprints, near_duplicates, packing, page_text, repeated_passages, sampled_pieces,
+                            text_search, token_alignment, token_store, toxicity, vector_search, web_archive)
 from topicbayes.llm.storage import table
 from topicbayes.plans.storage import run_folder
 
@@ -98,3 +98,19 @@ def search_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     found = text_search.search_text(docs, docs.where("doc_id % 50 = 0"), k=10)
     return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("doc_id"), "score")
+
+
+def group_documents_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose fingerprints differ in at most three bits."""
+    found = fingerprints.group_by_fingerprint(table(spark, folder, "documents"), distance=3)
+    return found.select(F.col("key").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+                        F.col("component").alias("component_id"))
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of two public vocabularies over all documents; the groups are
+    reported as a checksum."""
+    found = token_alignment.align_tokens(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"),
+                                         vocabulary("piece_bpe_32k.model"))
+    return found.select(F.col("key").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
