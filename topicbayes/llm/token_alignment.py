@@ -43,9 +43,9 @@ from topicbayes.plans.storage import run_folder
 # Shards of the table of pairs, and count vectors summed by one task.
 SHARDS, FAN_IN = 64, 16
 # What a worker keeps at most: units with their alignment, and bytes of opened shards.
-UNITS, OPEN_BYTES = 400_000, 256 * 2**20
+UNITS, OPEN_BYTES = 150_000, 128 * 2**20
 # Characters of text aligned at once, and distinct pairs after which a task reports.
-_RUN_CHARS, _RUN_PAIRS = 2_000_000, 4_000_000
+_RUN_CHARS, _RUN_PAIRS = 1_000_000, 4_000_000
 # Units encoded at once and in one text, and the one that goes before these.
 _RUN_UNITS, _PART_UNITS, _FIRST = 20_000, 50, " ."
 
