@@ -6,6 +6,7 @@ exact fractions worked out from the add-one smoothed formulas.
 
 import math
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,16 +106,13 @@ EXPECTED = {0: ("MCAT", math.log(1 / 144)), 1: ("GCAT", math.log(1 / 2744)),
             5: ("CCAT", math.log(1 / 17)), 6: ("MCAT", math.log(1 / 324))}
 
 
-@pytest.mark.parametrize("broadcast_terms", [2_000_000, 0])
-def test_predictions_exact(spark, corpus, trained, broadcast_terms):
+@pytest.mark.parametrize("broadcast_bytes", [10**8, 700, 0])
+def test_predictions_exact(spark, corpus, trained, broadcast_bytes):
     _, _, test, _ = corpus
-    trained.broadcast_terms = broadcast_terms
-    try:
-        got = {r.doc_id: (r.label, r.log_score) for r in scoring.predict(trained, test).collect()}
-        kept = {r.doc_id: (r.label, r.log_score)
-                for r in scoring.predict(trained, test, keep_empty=True).collect()}
-    finally:
-        trained.broadcast_terms = model.MODEL_BROADCAST_TERMS
+    trained = replace(trained, broadcast_bytes=broadcast_bytes)
+    got = {r.doc_id: (r.label, r.log_score) for r in scoring.predict(trained, test).collect()}
+    kept = {r.doc_id: (r.label, r.log_score)
+            for r in scoring.predict(trained, test, keep_empty=True).collect()}
     assert got.keys() == EXPECTED.keys()
     for k, (label, score) in EXPECTED.items():
         assert got[k][0] == label and math.isclose(got[k][1], score, rel_tol=1e-12)

@@ -130,9 +130,13 @@ def test_term_count_stream_matches_batch(spark, tables):
 
 def test_scores_do_not_depend_on_the_kind_of_join(tables, trained):
     from dataclasses import replace
-    joined = replace(trained, broadcast_terms=0)
-    assert sorted(scoring.predict(trained, tables.test_docs).collect()) == \
-        sorted(scoring.predict(joined, tables.test_docs.repartition(5)).collect())
+    docs = tables.test_docs.repartition(5)
+    jobs = (scoring.predict, scoring.unseen_token_share, scoring.lookup_term_counts, scoring.explain_predictions)
+    want = [sorted(job(trained, tables.test_docs).collect()) for job in jobs]
+    for budget in (0, 20_000, 400_000):  # no term, the most frequent ones, most of them
+        split = replace(trained, broadcast_bytes=budget)
+        assert split.frequent_from > 1
+        assert [sorted(job(split, docs).collect()) for job in jobs] == want
 
 
 def test_chunked_run_resumes_over_a_grown_table(spark, tables, trained):
@@ -198,7 +202,7 @@ def test_family_scoring_paths_agree(spark, tables):
             assert x[:-1] == y[:-1] and math.isclose(x[-1], y[-1], rel_tol=1e-12)
 
     wide = rows(family)
-    family.broadcast_terms = 0
+    family.broadcast_bytes = 0
     same(rows(family), wide)
     for m, g in enumerate(groups):
         single = model.train(tables.train_docs.where(fold.isin(list(g))), tables.train_topics,
@@ -210,6 +214,6 @@ def test_family_scoring_paths_agree(spark, tables):
 
     pair = fam.train_stop_pair(lab, tables.stoplist(), DEFAULT_CATEGORIES)
     a = sorted(tuple(r) for r in fam.predict_stop_pair(pair, docs).collect())
-    pair.broadcast_terms = 0
+    pair.broadcast_bytes = 0
     b = sorted(tuple(r) for r in fam.predict_stop_pair(pair, docs).collect())
     assert [(x[0], x[1], x[2]) for x in a] == [(x[0], x[1], x[2]) for x in b]

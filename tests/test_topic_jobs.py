@@ -52,8 +52,8 @@ def log_likelihood(counts, terms, word, c):
 KEPT = [(t, labels_of(c)) for _, t, c in TRAIN if labels_of(c)]
 
 
-@pytest.mark.parametrize("broadcast_terms", [1000, 0])
-def test_emphasis_of_identifying_words(tables, broadcast_terms):
+@pytest.mark.parametrize("broadcast_bytes", [10**8, 300, 0])
+def test_emphasis_of_identifying_words(tables, broadcast_bytes):
     docs, counts, terms = counted(KEPT)
 
     def emphasis(word):
@@ -68,7 +68,7 @@ def test_emphasis_of_identifying_words(tables, broadcast_terms):
             scores = {c: math.log(docs[c] + 1) - math.log(sum(docs.values()) + len(docs))
                       + sum(emphasis(w) * log_likelihood(counts, terms, w, c) for w in text.split()) for c in docs}
             want[key] = max((round(s, 6), c) for c, s in scores.items())
-    m = model.train(tables[0], tables[1], broadcast_terms=broadcast_terms)
+    m = model.train(tables[0], tables[1], broadcast_bytes=broadcast_bytes)
     found = {r.doc_id: (round(r.log_score, 6), r.label) for r in scoring.predict(m, tables[2], emphasise=True).collect()}
     assert found.keys() == want.keys()
     for key, (score, label) in want.items():

@@ -22,10 +22,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicbayes.operators.model import (MODEL_BROADCAST_TERMS, ClassStat, exact_weight,
-                                        summed_weight)
+from topicbayes.operators.model import ClassStat, exact_weight, summed_weight
 from topicbayes.operators.scoring import SCORE_DECIMALS
-from topicbayes.operators.tokens import StopList, term_bags, token_occurrences
+from topicbayes.operators.term_lookup import BROADCAST_BYTES, frequent_from, sum_over_terms
+from topicbayes.operators.tokens import StopList, token_occurrences
 from topicbayes.plans.storage import materialize
 
 
@@ -54,11 +54,16 @@ class ModelFamily:
     categories: tuple[str, ...]
     members: tuple[Member, ...]
     stop: StopList | None
-    broadcast_terms: int = MODEL_BROADCAST_TERMS
+    broadcast_bytes: int = BROADCAST_BYTES
 
-    @property
-    def n_terms(self) -> int:
-        return max(m.vocab_size for m in self.members)
+    def term_table(self, counts: list[str], names: list[str]) -> DataFrame:
+        """The weight ln(1 + n) of each of ``counts`` under its name, for every term, and
+        the ``frequent`` terms marked if not all fit into ``broadcast_bytes``."""
+        occurrences = sum(map(F.col, counts[1:]), F.col(counts[0]))
+        least = frequent_from(self.matrix, occurrences, len(counts), self.broadcast_bytes)
+        mark = [(occurrences >= least).alias("frequent")] if least else []
+        return self.matrix.select("term", *mark, *[exact_weight(F.log1p(F.col(c).cast("double"))).alias(n)
+                                                   for c, n in zip(counts, names)])
 
 
 def _col(m: int, i: int) -> str:
@@ -67,7 +72,7 @@ def _col(m: int, i: int) -> str:
 
 def train_family(labelled: DataFrame, stop: StopList | None, categories: tuple[str, ...],
                  groups: Sequence[frozenset[int]],
-                 broadcast_terms: int = MODEL_BROADCAST_TERMS) -> ModelFamily:
+                 broadcast_bytes: int = BROADCAST_BYTES) -> ModelFamily:
     """Train one model per entry of ``groups`` from ``labelled(doc_id, text,
     labels, grp)``; model m uses the documents whose ``grp`` is in groups[m]."""
     c = len(categories)
@@ -97,14 +102,7 @@ def train_family(labelled: DataFrame, stop: StopList | None, categories: tuple[s
         if not vocab:
             raise ValueError(f"empty vocabulary for model {m}")
         members.append(Member(frozenset(g), classes, vocab))
-    return ModelFamily(matrix, categories, tuple(members), stop, broadcast_terms)
-
-
-def _weights(family: ModelFamily) -> DataFrame:
-    c = len(family.categories)
-    return family.matrix.select("term", *[
-        exact_weight(F.log1p(F.col(_col(m, i)).cast("double"))).alias(f"w{m}_{i}")
-        for m in range(len(family.members)) for i in range(c)])
+    return ModelFamily(matrix, categories, tuple(members), stop, broadcast_bytes)
 
 
 def predict_family(family: ModelFamily, docs: DataFrame,
@@ -117,20 +115,10 @@ def predict_family(family: ModelFamily, docs: DataFrame,
     members = family.members
     keep = ("doc_id", "grp") if "grp" in docs.columns else ("doc_id",)
     occ = token_occurrences(docs.select(*keep, "text"), family.stop, keep=keep)
-    weights = _weights(family)
-    names = [f"w{m}_{i}" for m in range(len(members)) for i in range(c)]
-    if family.n_terms <= family.broadcast_terms:
-        joined = occ.join(F.broadcast(weights), "term", "left")
-        aggs = [summed_weight(F.coalesce(F.sum(n), F.lit(0))).alias("s" + n[1:]) for n in names]
-        aggs.append(F.count(F.lit(1)).alias("n_tokens"))
-    else:
-        bags = term_bags(occ) if keep == ("doc_id",) else \
-            occ.groupBy(*keep, "term").agg(F.count(F.lit(1)).alias("tf"))
-        joined = bags.join(weights, "term", "left")
-        aggs = [summed_weight(F.coalesce(F.sum(F.col("tf") * F.col(n)), F.lit(0))).alias("s" + n[1:])
-                for n in names]
-        aggs.append(F.sum("tf").alias("n_tokens"))
-    sums = joined.groupBy(*keep).agg(*aggs)
+    places = [(m, i) for m in range(len(members)) for i in range(c)]
+    weights = family.term_table([_col(m, i) for m, i in places], [f"w{m}_{i}" for m, i in places])
+    sums = sum_over_terms(occ, weights, keep).select(
+        *keep, "n_tokens", *[summed_weight(F.col(f"w{m}_{i}")).alias(f"s{m}_{i}") for m, i in places])
 
     bests = []
     for m, member in enumerate(members):
@@ -162,7 +150,7 @@ def _flag_stop_words(occ: DataFrame, stop: StopList) -> DataFrame:
 
 
 def train_stop_pair(labelled: DataFrame, stop: StopList, categories: tuple[str, ...],
-                    broadcast_terms: int = MODEL_BROADCAST_TERMS) -> ModelFamily:
+                    broadcast_bytes: int = BROADCAST_BYTES) -> ModelFamily:
     """Model 0 uses the stop list, model 1 does not; one counting pass.
 
     The matrix holds every term's counts and its ``is_stop`` flag."""
@@ -190,7 +178,7 @@ def train_stop_pair(labelled: DataFrame, stop: StopList, categories: tuple[str,
         if not vocab:
             raise ValueError(f"empty vocabulary for model {m}")
         members.append(Member(frozenset(), classes, vocab))
-    return ModelFamily(matrix, categories, tuple(members), stop, broadcast_terms)
+    return ModelFamily(matrix, categories, tuple(members), stop, broadcast_bytes)
 
 
 def predict_stop_pair(family: ModelFamily, docs: DataFrame) -> DataFrame:
@@ -200,20 +188,13 @@ def predict_stop_pair(family: ModelFamily, docs: DataFrame) -> DataFrame:
     c = len(family.categories)
     occ = _flag_stop_words(token_occurrences(docs.select("doc_id", "text"), None),
                            family.stop)
-    weights = family.matrix.select("term", *[exact_weight(F.log1p(F.col(f"n{i}").cast("double")))
-                                             .alias(f"w{i}") for i in range(c)])
+    weights = family.term_table([f"n{i}" for i in range(c)], [f"w{i}" for i in range(c)])
     keep = ~F.col("is_stop")
-    if family.n_terms <= family.broadcast_terms:
-        joined = occ.join(F.broadcast(weights), "term", "left").withColumn("tf", F.lit(1))
-    else:
-        bags = occ.groupBy("doc_id", "term", "is_stop").agg(F.count(F.lit(1)).alias("tf"))
-        joined = bags.join(weights, "term", "left")
-    w = [F.col("tf") * F.coalesce(F.col(f"w{i}"), F.lit(0)) for i in range(c)]
-    sums = joined.groupBy("doc_id").agg(
-        *[summed_weight(F.sum(F.when(keep, w[i]))).alias(f"s0_{i}") for i in range(c)],
-        *[summed_weight(F.sum(w[i])).alias(f"s1_{i}") for i in range(c)],
-        F.coalesce(F.sum(F.when(keep, F.col("tf"))), F.lit(0)).alias("l0"),
-        F.sum("tf").alias("l1"))
+    sums = sum_over_terms(occ, weights, ("doc_id", "is_stop")).groupBy("doc_id").agg(
+        *[summed_weight(F.sum(F.when(keep, F.col(f"w{i}")))).alias(f"s0_{i}") for i in range(c)],
+        *[summed_weight(F.sum(f"w{i}")).alias(f"s1_{i}") for i in range(c)],
+        F.coalesce(F.sum(F.when(keep, F.col("n_tokens"))), F.lit(0)).alias("l0"),
+        F.sum("n_tokens").alias("l1"))
     bests = []
     for m, member in enumerate(family.members):
         cands = []

@@ -23,21 +23,20 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicbayes.functions.text import normalise_categories
 from topicbayes.operators.labels import labelled_documents
+from topicbayes.operators.term_lookup import BROADCAST_BYTES, frequent_from, row_bytes
 from topicbayes.operators.tokens import StopList, token_lists, token_occurrences
 from topicbayes.plans.storage import materialize
 
-# Up to this many vocabulary terms the per-term weight table is broadcast to
-# every scoring task; beyond it scoring joins on term with a shuffle.
-MODEL_BROADCAST_TERMS = 2_000_000
-
 # Term weights are summed as whole numbers of this fraction of 1. Such sums are
 # exact, so a score depends neither on the order of rows nor on how they are joined.
+# 64 bits hold the sum of a document of four million of the most frequent words.
 WEIGHT_UNITS = 10**11
 
 
@@ -69,7 +68,8 @@ class NaiveBayesModel:
     classes: tuple[ClassStat, ...]
     vocab_size: int
     stop: StopList | None = None
-    broadcast_terms: int = MODEL_BROADCAST_TERMS
+    broadcast_bytes: int = BROADCAST_BYTES
+    table_bytes: int | None = None  # the size of a table with a number for each category, if known
 
     @property
     def labels(self) -> list[str]:
@@ -89,9 +89,21 @@ class NaiveBayesModel:
     def log_denominator(self, c: ClassStat) -> float:
         return math.log(c.n_tokens + self.vocab_size)
 
-    @property
-    def broadcastable(self) -> bool:
-        return self.vocab_size <= self.broadcast_terms
+    @cached_property
+    def frequent_from(self) -> int:
+        """Terms with at least this many occurrences are broadcast to the tasks that look
+        them up, within ``broadcast_bytes``; 0 if that is the whole vocabulary."""
+        if self.table_bytes is not None and self.table_bytes <= self.broadcast_bytes:
+            return 0
+        return frequent_from(self.matrix, self._occurrences(), len(self.categories), self.broadcast_bytes)
+
+    def _occurrences(self) -> Column:
+        return sum((F.col(f"n{i}") for i in range(1, len(self.categories))), F.col("n0"))
+
+    def _term_table(self, *columns: Column) -> DataFrame:
+        """``term`` with ``columns``, and the ``frequent`` ones marked if not all are."""
+        mark = [(self._occurrences() >= self.frequent_from).alias("frequent")] if self.frequent_from else []
+        return self.matrix.select("term", *mark, *columns)
 
     def _count(self, c: ClassStat):
         return F.col(f"n{self.categories.index(c.label)}")
@@ -104,35 +116,40 @@ class NaiveBayesModel:
     def term_weights(self) -> DataFrame:
         """One row per vocabulary term: ``term, w0 .. w{K-1}`` where ``w_i`` is
         ln(1 + n(term, trained class i)), 0 for a pair never seen together."""
-        return self.matrix.select("term", *[F.log1p(self._count(c).cast("double")).alias(f"w{i}")
-                                            for i, c in enumerate(self.classes)])
+        return self._term_table(*[F.log1p(self._count(c).cast("double")).alias(f"w{i}")
+                                  for i, c in enumerate(self.classes)])
 
     def exact_weights(self) -> DataFrame:
         """``term_weights`` as whole multiples of 1 / ``WEIGHT_UNITS``."""
-        return self.term_weights().select("term", *[exact_weight(F.col(f"w{i}")).alias(f"w{i}")
-                                                    for i in range(self.n_classes)])
+        return self._term_table(*[exact_weight(F.log1p(self._count(c).cast("double"))).alias(f"w{i}")
+                                  for i, c in enumerate(self.classes)])
 
     def emphasised_weights(self) -> DataFrame:
-        """``exact_weights`` times each term's ``emphasis``, which comes along.
+        """``exact_weights`` times each term's emphasis. What the emphasis adds to 1 comes
+        along as ``extra``.
 
         The emphasis is 1 for a term spread evenly over the trained classes and
         nears 2 for one that occurs in a single class: 2 less the entropy of the
         classes given the term, as a share of its maximum."""
         if self.n_classes == 1:
-            return self.exact_weights().withColumn("emphasis", F.lit(WEIGHT_UNITS))
+            return self.exact_weights().withColumn("extra", F.lit(0).cast("bigint"))
         rates = [(self._count(c) + 1) / F.lit(float(c.n_tokens + self.vocab_size)) for c in self.classes]
-        shares = self.matrix.select("*", *[(r / sum(rates[1:], rates[0])).alias(f"q{i}") for i, r in enumerate(rates)])
+        shares = self._term_table(*[(r / sum(rates[1:], rates[0])).alias(f"q{i}") for i, r in enumerate(rates)],
+                                  *[F.log1p(self._count(c).cast("double")).alias(f"w{i}") for i, c in enumerate(self.classes)])
         logs = [F.col(f"q{i}") * F.log(f"q{i}") for i in range(self.n_classes)]
-        emphasis = F.lit(2.0) + sum(logs[1:], logs[0]) / F.lit(math.log(self.n_classes))
-        return shares.withColumn("emphasis", emphasis).select(
-            "term", exact_weight(F.col("emphasis")).alias("emphasis"),
-            *[exact_weight(F.col("emphasis") * F.log1p(self._count(c).cast("double"))).alias(f"w{i}")
-              for i, c in enumerate(self.classes)])
+        extra = F.lit(1.0) + sum(logs[1:], logs[0]) / F.lit(math.log(self.n_classes))
+        mark = ["frequent"] if "frequent" in shares.columns else []
+        return shares.withColumn("extra", extra).select(
+            "term", *mark, exact_weight(F.col("extra")).alias("extra"),
+            *[exact_weight((F.col("extra") + 1.0) * F.col(f"w{i}")).alias(f"w{i}") for i in range(self.n_classes)])
 
     def term_count_columns(self) -> DataFrame:
         """One row per vocabulary term: ``term, n0 .. n{K-1}`` over trained classes."""
-        return self.matrix.select("term", *[self._count(c).alias(f"n{i}")
-                                            for i, c in enumerate(self.classes)])
+        return self._term_table(*[self._count(c).alias(f"n{i}") for i, c in enumerate(self.classes)])
+
+    def known_terms(self) -> DataFrame:
+        """One row per vocabulary term, with 1 as ``seen``."""
+        return self._term_table(F.lit(1).cast("bigint").alias("seen"))
 
     def vocabulary(self) -> DataFrame:
         """``term``: the distinct training terms."""
@@ -223,49 +240,48 @@ def class_log_priors(class_docs: DataFrame) -> DataFrame:
 
 
 def fit(matrix: DataFrame, class_docs: DataFrame, categories: tuple[str, ...],
-        stop: StopList | None,
-        broadcast_terms: int = MODEL_BROADCAST_TERMS) -> NaiveBayesModel:
+        stop: StopList | None, broadcast_bytes: int = BROADCAST_BYTES) -> NaiveBayesModel:
     """Build a model from a materialised term matrix and the class counts.
 
     V, every T(c) and every D(c) come back in one small job."""
-    sums = matrix.agg(F.count(F.lit(1)).alias("v"),
+    sums = matrix.agg(F.count(F.lit(1)).alias("v"), F.sum(row_bytes(len(categories))).alias("b"),
                       *[F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias(f"t{i}")
                         for i in range(len(categories))])
     items = [F.struct(F.lit("T").alias("kind"), F.lit(c).alias("label"),
                       F.col(f"t{i}").cast("bigint").alias("value"))
              for i, c in enumerate(categories)]
-    items.append(F.struct(F.lit("V").alias("kind"), F.lit("").alias("label"),
-                          F.col("v").cast("bigint").alias("value")))
+    items += [F.struct(F.lit(kind).alias("kind"), F.lit("").alias("label"), F.col(name).cast("bigint").alias("value"))
+              for kind, name in (("V", "v"), ("B", "b"))]
     stats = sums.select(F.explode(F.array(*items)).alias("x")).select("x.*").unionByName(
         class_docs.select(F.lit("D").alias("kind"), "label",
                           F.col("n_docs").cast("bigint").alias("value")))
-    got = {(r.kind, r.label): int(r.value) for r in stats.collect()}
+    got = {(r.kind, r.label): int(r.value or 0) for r in stats.collect()}
     vocab = got.get(("V", ""), 0)
     if not vocab:
         raise ValueError("empty vocabulary: no retained training document has a token")
     classes = tuple(ClassStat(c, got[("D", c)], got.get(("T", c), 0))
                     for c in categories if got.get(("D", c), 0) > 0)
-    return NaiveBayesModel(matrix, categories, classes, vocab, stop, broadcast_terms)
+    return NaiveBayesModel(matrix, categories, classes, vocab, stop, broadcast_bytes, got["B", ""])
 
 
 def train_labelled(labelled: DataFrame, stop: StopList | None,
                    categories: Iterable[str] | None = None,
-                   broadcast_terms: int = MODEL_BROADCAST_TERMS) -> NaiveBayesModel:
+                   broadcast_bytes: int = BROADCAST_BYTES) -> NaiveBayesModel:
     """Train on documents that already carry their parsed ``labels`` array.
 
     The term matrix is checkpointed, so scoring and the class totals read it
     back instead of re-running the corpus pipeline."""
     cats = normalise_categories(categories)
     matrix = materialize(term_class_matrix(labelled, stop, cats))
-    return fit(matrix, class_document_counts(labelled), cats, stop, broadcast_terms)
+    return fit(matrix, class_document_counts(labelled), cats, stop, broadcast_bytes)
 
 
 def train(docs: DataFrame, topics: DataFrame, stop: StopList | None = None,
           categories: Iterable[str] | None = None,
-          broadcast_terms: int = MODEL_BROADCAST_TERMS) -> NaiveBayesModel:
+          broadcast_bytes: int = BROADCAST_BYTES) -> NaiveBayesModel:
     """Train on ``docs(doc_id, text)`` and ``topics(doc_id, raw_labels)``."""
     cats = normalise_categories(categories)
-    return train_labelled(labelled_documents(docs, topics, cats), stop, cats, broadcast_terms)
+    return train_labelled(labelled_documents(docs, topics, cats), stop, cats, broadcast_bytes)
 
 
 def term_log_likelihoods(model: NaiveBayesModel) -> DataFrame:

@@ -8,11 +8,8 @@ For class c and a document d of L(d) tokens,
 so only the per-term weights ln(1 + n(w,c)) need a lookup; a word outside the
 vocabulary adds 0 to the sum and still counts in L(d). The lookup is a join on
 term against a table with one row per vocabulary term and one weight column per
-class. When the vocabulary is within the model's broadcast bound the table is
-broadcast and tokens are scored where they are read, so the only shuffle
-carries one partial row per document and task. A larger vocabulary is joined
-with a shuffle after the tokens are pre-aggregated to (doc_id, term, tf);
-adaptive execution splits the partitions of hot terms.
+class. Frequent terms, as many as the model's broadcast budget holds, are scored
+where they are read; only rare ones are shuffled (see ``term_lookup``).
 
 Per-class constants are literals (at most one per category), so every score
 is a plain column expression and all classes of a document live in one row.
@@ -23,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicbayes.operators.model import WEIGHT_UNITS, NaiveBayesModel, summed_weight
+from topicbayes.operators.model import NaiveBayesModel, summed_weight
+from topicbayes.operators.term_lookup import join_terms, sum_over_terms
 from topicbayes.operators.tokens import term_bags, token_occurrences
 
 # Scores are compared after rounding to this many decimals; among classes
@@ -37,21 +35,11 @@ def document_sums(model: NaiveBayesModel, docs: DataFrame, emphasise: bool = Fal
     ``s_i`` is the sum over the document's tokens of ln(1 + n(w, class i)). With
     ``emphasise`` each token counts by its term's emphasis, in ``n_tokens`` too; a
     term outside the vocabulary counts once."""
-    k = model.n_classes
-    occ = token_occurrences(docs.select("doc_id", "text"), model.stop)
     weights = model.emphasised_weights() if emphasise else model.exact_weights()
-    emphasis = F.coalesce("emphasis", F.lit(WEIGHT_UNITS))
-    if model.broadcastable:
-        joined = occ.join(F.broadcast(weights), "term", "left")
-        aggs = [summed_weight(F.coalesce(F.sum(f"w{i}"), F.lit(0))).alias(f"s{i}")
-                for i in range(k)]
-        length = summed_weight(F.sum(emphasis)) if emphasise else F.count(F.lit(1))
-    else:
-        joined = term_bags(occ).join(weights, "term", "left")
-        aggs = [summed_weight(F.coalesce(F.sum(F.col("tf") * F.col(f"w{i}")), F.lit(0))).alias(f"s{i}")
-                for i in range(k)]
-        length = summed_weight(F.sum(F.col("tf") * emphasis)) if emphasise else F.sum("tf")
-    return joined.groupBy("doc_id").agg(*aggs, length.alias("n_tokens"))
+    sums = sum_over_terms(token_occurrences(docs.select("doc_id", "text"), model.stop), weights)
+    length = F.col("n_tokens") + summed_weight(F.col("extra")) if emphasise else F.col("n_tokens")
+    return sums.select("doc_id", length.alias("n_tokens"),
+                       *[summed_weight(F.col(f"w{i}")).alias(f"s{i}") for i in range(model.n_classes)])
 
 
 def _with_empty_documents(sums: DataFrame, docs: DataFrame, k: int) -> DataFrame:
@@ -151,16 +139,12 @@ def explain_predictions(model: NaiveBayesModel, docs: DataFrame, k: int = 5) ->
     A word's contribution is its count times the difference of its two log
     likelihoods. Only contributions above 0 after rounding count; ties go by term.
     A model with a single class has no runner-up and gives no rows."""
-    weights = model.term_weights()
-    if model.broadcastable:
-        weights = F.broadcast(weights)
-
     def log_likelihood(label: str) -> Column:
         cases = [F.when(F.col(label) == c.label, F.coalesce(f"w{i}", F.lit(0.0)) - F.lit(model.log_denominator(c)))
                  for i, c in enumerate(model.classes)]
         return F.coalesce(*cases)
 
-    words = (term_bags(token_occurrences(docs.select("doc_id", "text"), model.stop)).join(weights, "term", "left")
+    words = (join_terms(term_bags(token_occurrences(docs.select("doc_id", "text"), model.stop)), model.term_weights())
              .join(prediction_margin(model, docs).where(F.col("runner_up").isNotNull()), "doc_id")
              .withColumn("contribution", F.col("tf") * (log_likelihood("label") - log_likelihood("runner_up")))
              .withColumn("rounded", F.round("contribution", SCORE_DECIMALS)).where("rounded > 0"))
@@ -173,29 +157,19 @@ def lookup_term_counts(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     """``doc_id, term, tf, label, n``: each distinct term of each document
     with its count in every trained class, 0 when never seen."""
     bags = term_bags(token_occurrences(docs.select("doc_id", "text"), model.stop))
-    counts = model.term_count_columns()
-    if model.broadcastable:
-        counts = F.broadcast(counts)
     items = [F.struct(F.lit(c.label).alias("label"),
                       F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("bigint").alias("n"))
              for i, c in enumerate(model.classes)]
-    return (bags.join(counts, "term", "left")
+    return (join_terms(bags, model.term_count_columns())
             .select("doc_id", "term", "tf", F.explode(F.array(*items)).alias("x"))
             .select("doc_id", "term", "tf", "x.label", "x.n"))
 
 
 def unseen_token_share(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, n_unseen, unseen_share`` per document with tokens."""
-    vocab = model.term_weights().select("term", F.lit(True).alias("seen"))
-    if model.broadcastable:
-        vocab = F.broadcast(vocab)
-    occ = token_occurrences(docs.select("doc_id", "text"), model.stop)
-    if not model.broadcastable:  # a frequent term is shuffled once for each document
-        occ = term_bags(occ)
-    tokens = F.col("tf") if "tf" in occ.columns else F.lit(1)
-    return (occ.join(vocab, "term", "left").groupBy("doc_id")
-            .agg(F.sum(tokens).cast("bigint").alias("n_tokens"),
-                 F.coalesce(F.sum(F.when(F.col("seen").isNull(), tokens)), F.lit(0)).cast("bigint").alias("n_unseen"))
+    known = model.known_terms()
+    return (sum_over_terms(token_occurrences(docs.select("doc_id", "text"), model.stop), known)
+            .withColumn("n_unseen", F.col("n_tokens") - F.col("seen"))
             .select("doc_id", "n_tokens", "n_unseen",
                     (F.col("n_unseen") / F.col("n_tokens")).alias("unseen_share")))
 
@@ -205,7 +179,7 @@ def vocabulary_overlap(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     and the token occurrences of unseen terms."""
     occ = token_occurrences(docs.select("doc_id", "text"), model.stop)
     test_terms = occ.groupBy("term").agg(F.count(F.lit(1)).alias("occ"))
-    vocab = model.term_weights().select("term", F.lit(True).alias("seen"))
+    vocab = model.vocabulary().withColumn("seen", F.lit(True))
     j = test_terms.join(vocab, "term", "left")
     seen = F.col("seen").isNotNull()
     return j.agg(

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from topicbayes.functions.text import normalise_categories
 from topicbayes.operators.labels import labelled_documents
-from topicbayes.operators.model import (MODEL_BROADCAST_TERMS, ClassStat,
-                                        NaiveBayesModel, class_document_counts, fit,
+from topicbayes.operators.model import (ClassStat, NaiveBayesModel, class_document_counts, fit,
                                         long_to_matrix, term_class_counts, train)
-from topicbayes.plans.storage import materialize
+from topicbayes.operators.term_lookup import BROADCAST_BYTES
 from topicbayes.operators.tokens import StopList
+from topicbayes.plans.storage import materialize
 
 
 def _write_all(writes: list) -> None:
@@ -89,7 +89,7 @@ def save_model(model: NaiveBayesModel, folder: str) -> None:
 
 
 def load_model(spark: SparkSession, folder: str,
-               broadcast_terms: int = MODEL_BROADCAST_TERMS) -> NaiveBayesModel:
+               broadcast_bytes: int = BROADCAST_BYTES) -> NaiveBayesModel:
     """Read the newest committed version of a saved model."""
     meta = current_version(spark, folder)
     if meta is None:
@@ -102,7 +102,7 @@ def load_model(spark: SparkSession, folder: str,
     stop = StopList(spark.read.parquet(f"{folder}/stopwords/v={v}")) if meta["has_stopwords"] else None
     cats = tuple(meta["categories"])
     matrix = materialize(long_to_matrix(terms, cats))
-    return NaiveBayesModel(matrix, cats, stats, int(meta["vocab_size"]), stop, broadcast_terms)
+    return NaiveBayesModel(matrix, cats, stats, int(meta["vocab_size"]), stop, broadcast_bytes)
 
 
 def put_in_service(spark: SparkSession, folder: str, name: str) -> None:
