@@ -37,8 +37,9 @@ def document_stream(spark: SparkSession, source: str, schema: str = DOCUMENT_SCH
     return reader.load(source)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
-           name: str | None) -> StreamingQuery:
+def start_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool,
+                  name: str | None = None) -> StreamingQuery:
+    """Run ``handler(batch, batch_id)`` on every batch of ``stream``."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -54,7 +55,7 @@ def classify_stream(model: NaiveBayesModel, stream: DataFrame, sink: str, checkp
     def handle(batch: DataFrame, batch_id: int) -> None:
         (predict(model, batch).select(*columns)
          .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
-    return _start(stream, handle, checkpoint, available_now, name)
+    return start_batches(stream, handle, checkpoint, available_now, name)
 
 
 def read_stream_output(spark: SparkSession, sink: str) -> DataFrame:
@@ -72,7 +73,7 @@ def running_accuracy_stream(model: NaiveBayesModel, stream: DataFrame, gold: Dat
         (g.agg(F.count_if("hit").cast("bigint").alias("correct"),
                F.count(F.lit(1)).cast("bigint").alias("total"))
          .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
-    return _start(stream, handle, checkpoint, available_now, name)
+    return start_batches(stream, handle, checkpoint, available_now, name)
 
 
 def running_accuracy(spark: SparkSession, sink: str) -> DataFrame:
