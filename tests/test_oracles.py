@@ -58,6 +58,8 @@ CASES = [
     (C.classify_from_saved_model, Q.BEST_CLASS),
     (C.merge_new_training_counts, Q.TERM_CLASS_COUNTS),
     (C.classify_tests_in_chunks, Q.BEST_CLASS),
+    (C.test_error_breakdown, Q.ERROR_BREAKDOWN),
+    (C.nearest_training_stories, Q.NEAREST_STORIES),
 ]
 
 

@@ -71,6 +71,28 @@ def per_class_metrics(graded: DataFrame,
                                     F.col("n_gold").cast("double")).alias("recall"))
 
 
+def error_breakdown(predictions: DataFrame, gold: DataFrame,
+                    categories: Iterable[str] = DEFAULT_CATEGORIES) -> DataFrame:
+    """``gold, label, length_from, n_docs, n_hits`` of graded predictions (with ``n_tokens``)
+    for every combination of gold topic, predicted topic and length, and every subtotal.
+
+    NULL stands for all values. A document with several gold topics counts for each of
+    them, and once where ``gold`` is NULL; one without any counts for 'none'. Lengths are
+    grouped by powers of ten. One aggregation finds all levels: a document's own topics
+    and "all" are unfolded first, the other two dimensions by grouping sets."""
+    topics = F.array_distinct(F.filter(F.coalesce(gold_pieces(F.col("raw_labels")), F.array().cast("array<string>")),
+                                       lambda x: x.isin(list(categories))))
+    topics = F.when(F.size(topics) == 0, F.array(F.lit("none"))).otherwise(topics)
+    every = F.concat(topics, F.array(F.lit(None).cast("string")))
+    power = F.pow(F.lit(10.0), F.length(F.col("n_tokens").cast("string")) - 1).cast("bigint")
+    graded = predictions.join(gold.select("doc_id", "raw_labels"), "doc_id")
+    rows = graded.select(F.explode(every).alias("gold"), "label", power.alias("length_from"),
+                         is_hit(F.col("label"), F.col("raw_labels")).alias("hit"))
+    levels = [["gold", "label", "length_from"], ["gold", "label"], ["gold", "length_from"], ["gold"]]
+    return (rows.groupingSets([[F.col(c) for c in level] for level in levels], "gold", "label", "length_from")
+            .agg(F.count(F.lit(1)).alias("n_docs"), F.count_if("hit").cast("bigint").alias("n_hits")))
+
+
 def misclassified_documents(predictions: DataFrame, gold: DataFrame) -> DataFrame:
     """``doc_id, label, log_score, raw_labels``: graded predictions that missed."""
     return (predictions.select("doc_id", "label", "log_score")

@@ -85,11 +85,16 @@ def predict(model: NaiveBayesModel, docs: DataFrame, keep_empty: bool = False,
     Documents left without tokens get no row, unless ``keep_empty``, in which
     case they are scored by the prior alone. ``emphasise`` gives extra weight to
     words that identify a class."""
+    return predict_with_length(model, docs, keep_empty, emphasise).drop("n_tokens")
+
+
+def predict_with_length(model: NaiveBayesModel, docs: DataFrame, keep_empty: bool = False,
+                        emphasise: bool = False) -> DataFrame:
+    """``predict`` with each document's number of tokens as ``n_tokens``."""
     best = _best(_candidates(model))
     return (scored_documents(model, docs, keep_empty, emphasise)
-            .select("doc_id", best.alias("b"))
-            .select("doc_id", F.col("b.label").alias("label"),
-                    F.col("b.score").alias("log_score")))
+            .select("doc_id", best.alias("b"), "n_tokens")
+            .select("doc_id", F.col("b.label").alias("label"), F.col("b.score").alias("log_score"), "n_tokens"))
 
 
 def document_class_scores(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicbayes.functions.text import DEFAULT_CATEGORIES, normalise_categories
-from topicbayes.operators import approx, evaluation, labels, model, scoring, tokens, topic_sets
+from topicbayes.operators import approx, evaluation, labels, model, neighbours, scoring, tokens, topic_sets
 from topicbayes.plans import jobs, promotion
 from topicbayes.plans.storage import run_folder
 from topicbayes.sources import model_store
@@ -248,6 +248,18 @@ def assign_test_topics(spark: SparkSession, folder: str) -> DataFrame:
     return topic_sets.assign_topics(topic_sets.train_topic_sets(t.train_docs, t.train_topics, t.stoplist()), t.test_docs)
 
 
+def nearest_training_stories(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar labelled stories of each test document, with their codes."""
+    t = _tables(spark, folder)
+    return neighbours.nearest_labelled_stories(t.test_docs, t.train_docs, t.train_topics, t.stoplist())
+
+
+def test_error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits of graded predictions by gold topic, predicted topic and length, with all subtotals."""
+    t = _tables(spark, folder)
+    return evaluation.error_breakdown(scoring.predict_with_length(_model(t), t.test_docs), t.test_topics)
+
+
 def test_unseen_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per test story, the share of token occurrences outside the vocabulary."""
     t = _tables(spark, folder)

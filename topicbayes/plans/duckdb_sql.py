@@ -371,3 +371,30 @@ NUMBERED_TRAINING_LINES = (
     "SELECT (row_number() OVER (ORDER BY doc_id) - 1)::BIGINT AS line_no, "
     "coalesce(text, '') AS value FROM train_docs")
 STREAMED_LABELS = _with(_PRED, "SELECT doc_id, label FROM best")
+
+ERROR_BREAKDOWN = _with(
+    _PRED + _graded() + [
+        ("lengths", "SELECT doc_id, count(*) AS n_tokens FROM te_tokens GROUP BY doc_id"),
+        ("traits", f"SELECT g.doc_id, g.label, g.hit, (10 ** floor(log10(l.n_tokens)))::BIGINT AS length_from, "
+                   f"list_distinct(list_filter(string_split(coalesce(g.raw_labels, ''), ','), "
+                   f"lambda x: list_contains({_list(DEFAULT_CATEGORIES)}, x))) AS golds "
+                   f"FROM graded g JOIN lengths l ON l.doc_id = g.doc_id"),
+        ("each", "SELECT doc_id, label, hit, length_from, "
+                 "unnest(CASE WHEN len(golds) = 0 THEN ['none'] ELSE golds END) AS gold FROM traits")],
+    "SELECT gold, label, length_from, count(*) AS n_docs, count_if(hit)::BIGINT AS n_hits FROM each "
+    "GROUP BY gold, CUBE (label, length_from) UNION ALL "
+    "SELECT NULL, label, length_from, count(*), count_if(hit)::BIGINT FROM traits GROUP BY CUBE (label, length_from)")
+
+NEAREST_STORIES = _with(
+    _BASE + _tokens("te", "SELECT doc_id, text FROM test_docs") + [
+        ("idf", "SELECT term, ln((SELECT count(DISTINCT doc_id) FROM tr_tokens) / count(DISTINCT doc_id)) AS idf "
+                "FROM tr_tokens GROUP BY term"),
+        *[(f"{p}_vec", f"SELECT doc_id, term, n * idf / sqrt(sum((n * idf) ** 2) OVER (PARTITION BY doc_id)) AS w "
+                       f"FROM (SELECT doc_id, term, count(*) AS n FROM {p}_tokens GROUP BY doc_id, term) "
+                       f"JOIN idf USING (term) WHERE idf > 0") for p in ("tr", "te")],
+        ("sims", "SELECT q.doc_id, d.doc_id AS neighbour_id, sum(q.w * d.w) AS similarity "
+                 "FROM te_vec q JOIN tr_vec d ON d.term = q.term GROUP BY q.doc_id, d.doc_id"),
+        ("places", "SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(similarity, 6) DESC, neighbour_id) "
+                   "AS rank FROM sims WHERE round(similarity, 6) > 0")],
+    "SELECT p.doc_id, p.rank::INT AS rank, p.neighbour_id, t.raw_labels, p.similarity FROM places p "
+    "JOIN train_topics t ON t.doc_id = p.neighbour_id WHERE p.rank <= 5")
