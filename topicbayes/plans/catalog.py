@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicbayes.functions.text import DEFAULT_CATEGORIES, normalise_categories
-from topicbayes.operators import approx, evaluation, labels, model, neighbours, scoring, tokens, topic_sets
+from topicbayes.operators import approx, evaluation, labels, model, neighbours, scoring, sketch, tokens, topic_sets
 from topicbayes.plans import jobs, promotion
 from topicbayes.plans.storage import run_folder
 from topicbayes.sources import model_store
@@ -193,6 +193,33 @@ def train_and_save_model(spark: SparkSession, folder: str) -> DataFrame:
     return m.class_table(spark)
 
 
+def estimate_term_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the training counts as a store of fixed size and look the test words up in it."""
+    t, path = _tables(spark, folder), run_folder(spark, "sketch")
+    retained = _labelled(t)
+    sketch.sketch_terms(retained, t.stoplist(), DEFAULT_CATEGORIES).write.parquet(path)
+    terms = tokens.token_occurrences(t.test_docs, t.stoplist()).select("term").distinct()
+    found = sketch.estimated_counts(spark.read.parquet(path), terms)
+    items = [F.struct(F.lit(c).alias("label"), F.col(f"n{i}").alias("n_estimate")) for i, c in enumerate(DEFAULT_CATEGORIES)]
+    return (found.select("term", F.explode(F.array(*items)).alias("x")).select("term", "x.label", "x.n_estimate")
+            .join(F.broadcast(model.class_document_counts(retained).select("label")), "label")  # a row per class
+            .select("term", "label", "n_estimate"))
+
+
+def fixed_size_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Test accuracy of the model with its counts in stores of three sizes."""
+    t = _tables(spark, folder)
+    retained, stop, parts = _labelled(t), t.stoplist(), []
+    for width in (3_000, 30_000, 300_000):
+        path = run_folder(spark, "sketch")
+        sketch.sketch_terms(retained, stop, DEFAULT_CATEGORIES, width).write.parquet(path)
+        m = sketch.sketched_model(spark.read.parquet(path), retained, t.test_docs, stop, DEFAULT_CATEGORIES, width)
+        size = width * sketch.DEPTH * len(DEFAULT_CATEGORIES) * 8
+        parts.append(evaluation.accuracy(scoring.predict(m, t.test_docs), t.test_topics)
+                     .select(F.lit(size).cast("bigint").alias("store_bytes"), "*"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 # Scoring
 
 def test_term_lookup(spark: SparkSession, folder: str) -> DataFrame:
