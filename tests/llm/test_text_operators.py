@@ -302,3 +302,16 @@ def test_pipeline_keeps_the_spacing_of_what_stays(spark):
     found = corpus_pipeline.remove_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert {r.doc_id: r.text for r in found.collect()} == \
         {1: words(0, 60), 2: " é😀\tone\n\ntwo\r\n\u00a0three  ", 3: "four\n\n five\n"}
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark, tmp_path):
+    """Extra columns with names that the stages might use themselves."""
+    import corpus_pipeline
+    spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(1, words(0, 60), 10, "a", "b", "c"), (3, f"{words(0, 60)} {words(100, 99)}", 11, "d", "e", "f")],
+                                 "doc_id long, text string, row long, gone string, ranges string, cut string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        assert {tuple(r)[2:] for r in found.collect()} == {(10, "a", "b", "c"), (11, "d", "e", "f")}
+        assert stage(spark, docs.limit(0), str(tmp_path)).collect() == []
