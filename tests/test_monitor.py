@@ -23,10 +23,11 @@ def test_gold_lines_that_arrive_late(spark):
     rng, root = random.Random(1), run_folder(spark, "late-gold-test")
     made = [(i, rng.choice("ABC"), i // 2) for i in range(600)]
     lines = [(i, rng.choice(["A", "B,C", "a"]), i // 2, i // 2 + rng.choice([0, 5, 59, 60, 61, 90])) for i in range(0, 700, 2)]
-    for part, (low, high) in enumerate([(0, 100), (100, 200), (200, 500)]):
-        (spark.createDataFrame([(i, c, at(m)) for i, c, m in made if low <= m < high], monitor.PREDICTIONS)
+    for part, (low, high) in enumerate([(0, 100), (100, 200), (200, 900)]):
+        # Stories of one minute lie on both sides of a part's end.
+        (spark.createDataFrame([(i, c, at(m)) for i, c, m in made if low <= m + i % 2 < high], monitor.PREDICTIONS)
          .write.parquet(f"{root}/in/batch_id={part}"))
-        (spark.createDataFrame([(i, g, at(m), at(a)) for i, g, m, a in lines if low <= a < high], monitor.TIMED_GOLD)
+        (spark.createDataFrame([(i, g, at(m), at(a)) for i, g, m, a in lines if low <= a + i // 2 % 2 < high], monitor.TIMED_GOLD)
          .coalesce(1).write.mode("append").parquet(f"{root}/gold"))
         if part:  # the first run sees two parts, the second the rest
             gold = document_stream(spark, f"{root}/gold", monitor.TIMED_GOLD, files_per_batch=1)

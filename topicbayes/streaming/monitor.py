@@ -41,6 +41,8 @@ PREDICTIONS = "doc_id bigint, label string, time timestamp"
 # A drift of half a standard deviation an hour is tolerated; the alarm goes off when the
 # sum of what exceeds it is above 5.
 SLACK, ALARM = 0.5, 5.0
+# Rows of the same time may lie in two batches; stream time stays this far behind them.
+TIES = "1 second"
 # Hours over which a topic's share is averaged.
 SHARE_HOURS = 6
 
@@ -91,8 +93,8 @@ def late_gold_stream(spark: SparkSession, predictions: str, gold: DataFrame, sin
     apart and never graded. Each batch writes ``hour, event, n`` with the events
     ``predicted``, ``hit``, ``miss`` and ``late``."""
     wait = F.expr(f"INTERVAL {int(wait_minutes)} MINUTES")
-    made = _predictions(spark, predictions, files_per_batch).withWatermark("time", "0 seconds").where("label IS NOT NULL")
-    lines = gold.withWatermark("arrived", "0 seconds")
+    made = _predictions(spark, predictions, files_per_batch).withWatermark("time", TIES).where("label IS NOT NULL")
+    lines = gold.withWatermark("arrived", TIES)
     late = F.col("arrived") > F.col("time") + wait
     waiting, found = made.alias("p"), lines.where(~late).drop("time").alias("g")
     graded = waiting.join(found, F.expr("p.doc_id = g.doc_id") & (F.col("g.arrived") >= F.col("p.time"))
@@ -141,7 +143,7 @@ def topic_watch_stream(model: NaiveBayesModel, predictions: str, sink: str, chec
     spark = model.matrix.sparkSession
     shares = {c.label: c.n_docs / model.total_docs for c in model.classes if model.n_classes > 1}
     counts = (_predictions(spark, predictions, files_per_batch).select("label", "time", hour_of(F.col("time")).alias("hour"))
-              .mapInPandas(_count_hours(list(shares)), _COUNTS).withWatermark("time", "0 seconds"))
+              .mapInPandas(_count_hours(list(shares)), _COUNTS).withWatermark("time", TIES))
     watched = counts.groupBy("label").applyInPandasWithState(
         _watch(shares), WATCHED, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
