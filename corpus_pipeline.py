@@ -35,7 +35,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     left = repeated_passages.remove_repeated_passages(rows, window=50, key=row).where("n_removed > 0")
     cut = _free(rows, "cut")
     left = left.select(F.col("key").alias(row), F.struct("ranges", (F.col("n_removed") == F.col("n_words")).alias("gone")).alias(cut))
-    joined = rows.join(stored(left, "cut"), row, "left")
+    joined = rows.join(stored(left, "cut").hint("merge"), row, "left")
     parts = F.transform(F.col(cut)["ranges"], lambda r: F.col("text").substr(r["start"] + 1, r["end"] - r["start"]))
     text = F.coalesce(F.array_join(parts, ""), "text")
     return (joined.where(F.col(cut).isNull() | ~F.col(cut)["gone"])
@@ -82,5 +82,6 @@ def _free(docs: DataFrame, name: str) -> str:
 
 
 def _only(rows: DataFrame, row: str, kept: DataFrame) -> DataFrame:
-    """The documents whose number is among the ``kept`` ones."""
-    return rows.join(stored(kept, "kept"), row, "left_semi").drop(row)
+    """The documents whose number is among the ``kept`` ones. These grow with the corpus,
+    so they are never broadcast: the join is the same at every size."""
+    return rows.join(stored(kept, "kept").hint("merge"), row, "left_semi").drop(row)
