@@ -119,6 +119,20 @@ def test_promotion(spark, tables, trained, tmp_path, gold, promoted):
     assert rows["candidate"].in_service == promoted and rows["current"].in_service != promoted
     assert rows["candidate"].n_train == 6 and rows["current"].n_train == 2
     assert rows["current"].total == rows["candidate"].total == (1 if gold else 0)
-    assert model_store.model_in_service(spark, folder) == ("candidate" if promoted else "current")
+    assert model_store.load_model_in_service(spark, folder).total_docs == (6 if promoted else 2)
     with pytest.raises(FileNotFoundError):
         model_store.put_in_service(spark, folder, "missing")
+
+
+def test_promotions_in_a_row(spark, tables, trained, tmp_path):
+    """A first model that is always right for CCAT, two promotions and a refusal."""
+    folder = str(tmp_path)
+    single = model.train(tables[0].where("doc_id = 0"), tables[1])
+    model_store.save_model(single, f"{folder}/first")
+    model_store.put_in_service(spark, folder, "first")
+    for candidate, gold, used in ((trained, "GCAT", trained), (single, "CCAT", single), (trained, "CCAT", single)):
+        current = model_store.load_model_in_service(spark, folder)
+        promotion.promote_if_no_worse(candidate, current, folder, tables[2], spark.createDataFrame([(1, gold)], LINES))
+        served = model_store.load_model_in_service(spark, folder)
+        assert served.total_docs == used.total_docs
+        assert sorted(scoring.predict(served, tables[2]).collect()) == sorted(scoring.predict(used, tables[2]).collect())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from topicbayes.operators.evaluation import accuracy
@@ -15,16 +17,18 @@ def promote_if_no_worse(candidate: NaiveBayesModel, current: NaiveBayesModel, fo
     """Save ``candidate`` beside the model ``current`` that is in service in
     ``folder``, grade both on ``docs`` and ``gold``, and switch to the candidate if
     its accuracy is at least the same. If nothing can be graded, the current one stays.
+    Every candidate is saved under a name of its own, so no saved model is changed.
 
     Returns ``model, n_train, correct, total, accuracy, in_service`` for both."""
     spark = docs.sparkSession
-    save_model(candidate, f"{folder}/candidate")
+    name = f"candidate-{uuid.uuid4().hex}"
+    save_model(candidate, f"{folder}/{name}")
     models = {"current": current, "candidate": candidate}
-    grades = {name: accuracy(predict(m, docs), gold).first() for name, m in models.items()}
+    grades = {role: accuracy(predict(m, docs), gold).first() for role, m in models.items()}
     if grades["candidate"].total and grades["candidate"].correct >= grades["current"].correct:
-        put_in_service(spark, folder, "candidate")
-    used = model_in_service(spark, folder)
+        put_in_service(spark, folder, name)
+    used = "candidate" if model_in_service(spark, folder) == name else "current"
     return spark.createDataFrame(
-        [(name, m.total_docs, grades[name].correct, grades[name].total, grades[name].accuracy, name == used)
-         for name, m in models.items()],
+        [(role, m.total_docs, grades[role].correct, grades[role].total, grades[role].accuracy, role == used)
+         for role, m in models.items()],
         "model string, n_train bigint, correct bigint, total bigint, accuracy double, in_service boolean")

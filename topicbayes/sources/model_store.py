@@ -121,6 +121,14 @@ def model_in_service(spark: SparkSession, folder: str) -> str | None:
     return latest["name"] if latest else None
 
 
+def load_model_in_service(spark: SparkSession, folder: str) -> NaiveBayesModel:
+    """Read the model that ``put_in_service`` recorded last."""
+    name = model_in_service(spark, folder)
+    if name is None:
+        raise FileNotFoundError(f"no model is in service in {folder}")
+    return load_model(spark, f"{folder}/{name}")
+
+
 def merge_batch(spark: SparkSession, folder: str, docs: DataFrame, topics: DataFrame,
                 batch_id: str) -> bool:
     """Add the counts of newly labelled documents to a saved model.
