@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.conftest import data_folder
-from topicbayes.llm import (near_duplicates, packing, page_text, queries, repeated_passages, sampled_pieces,
+from topicbayes.llm import (encoding, near_duplicates, packing, page_text, queries, repeated_passages, sampled_pieces,
                             text_search, token_store, toxicity, vector_search, web_archive)
 from topicbayes.llm.encoding import TextEncoder
 from topicbayes.llm.suffix_automaton import SuffixAutomaton
@@ -42,7 +42,6 @@ def nothing(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_gives_the_ids_of_the_whole_text(name):
     encoder, whole = TextEncoder(f"{FILES}/{name}"), Tokenizer.from_file(f"{FILES}/{name}")
-    whole.encode_special_tokens = True
     rng = np.random.default_rng(0)
     parts = [*"ab '’sIéΣ.,1½\n\t\r\x1c\x85\xa0　中😀", "  ", "<|endoftext|>", "'re "]
     for size in rng.integers(0, 14, 3000):
@@ -51,6 +50,17 @@ def test_encoder_gives_the_ids_of_the_whole_text(name):
             whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_encoder_forgets_words_within_its_bound(monkeypatch):
+    monkeypatch.setattr(encoding, "CACHED_BYTES", 3000)
+    path = f"{FILES}/byte_bpe_50k.json"
+    encoder, whole = TextEncoder(path), Tokenizer.from_file(path)
+    for start in range(0, 290, 10):
+        texts = [words(start, 10), None, "", words(0, 5) + "<|endoftext|> end"]
+        assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode_all(texts)] == \
+            [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert len(encoder._known) < 40
+
+
 def test_stored_tokens_come_back_by_scan_and_by_key(spark, docs, nothing):
     folder, path = run_folder(spark, "tokens-test"), f"{FILES}/byte_bpe_50k.json"
     token_store.write_tokens(docs, folder, path, end_id=2)
@@ -58,10 +68,14 @@ def test_stored_tokens_come_back_by_scan_and_by_key(spark, docs, nothing):
     assert len(rows) == docs.count()
     assert [r.start for r in rows] == [0, *itertools.accumulate(r.n_tokens for r in rows)][:-1]
     assert [r.key for r in rows] == [None, *range(1, 13), 12]
-    encoder = TextEncoder(path)
+    encoder = Tokenizer.from_file(path)
+    want = sorted(((r.doc_id, r.text or "") for r in docs.collect()), key=lambda r: (r[0] is not None, r))
+    assert [np.frombuffer(r.ids, "<u4").tolist() for r in rows] == \
+        [encoder.encode(text, add_special_tokens=False).ids + [2] for _, text in want]
     shards = [token_store.Shard(folder, r["name"]) for r in spark.read.parquet(f"{folder}/manifest").collect()]
     found = [ids for s in shards for ids in s.find(12)]
-    assert {encoder.encode(t) for t in (words(200, 99), "the same key")} == {x[:-1].tobytes() for x in found}
+    assert sorted(ids.tolist()[:-1] for ids in found) == sorted(
+        encoder.encode(t, add_special_tokens=False).ids for t in (words(200, 99), "the same key"))
     assert not any(s.find(999) for s in shards)
     empty = run_folder(spark, "tokens-test")
     token_store.write_tokens(nothing, empty, path, end_id=2)
@@ -80,9 +94,11 @@ def test_packed_sequences_hold_every_id_once(spark, docs, nothing):
     full = packing.sequences(pieces).orderBy("sequence_id").collect()
     assert all(len(s.ids) == 64 * 4 for s in full[:-1]) and [s.sequence_id for s in full] == list(range(len(full)))
     stream = np.frombuffer(b"".join(bytes(s.ids) for s in full), "<u4")
-    encoder = TextEncoder(path)
-    want = sum(len(encoder.encode(r.text)) // encoder.dtype.itemsize + 1 for r in docs.collect())
-    assert len(stream) == want and (stream == 1).sum() == docs.count()
+    encoder = Tokenizer.from_file(path)
+    want = sorted(encoder.encode(r.text or "", add_special_tokens=False).ids + [1] for r in docs.collect())
+    ends = np.flatnonzero(stream == 1) + 1
+    assert ends[-1] == len(stream)
+    assert sorted(x.tolist() for x in np.split(stream, ends[:-1])) == want
     assert packing.pack(nothing, path, end_id=1).count() == 0
 
 

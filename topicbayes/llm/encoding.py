@@ -12,6 +12,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -21,53 +22,58 @@ from tokenizers import Tokenizer
 # space. (A word before any other character is not cut: the two may combine.)
 _PIECES = re.compile(r"[ \t\n\r]*(?:[A-Za-zÀ-ÖØ-öø-ɏ]+(?![^\x00-@\[-`{-\x7f])|[^ \t\n\r]+)|[ \t\n\r]+")
 
-# Distinct words, and distinct pieces of them, remembered by one worker (about
-# 200 bytes each).
-CACHED = 600_000
+# Bytes of remembered pieces in one worker, and what each takes besides its characters.
+CACHED_BYTES, _ENTRY_BYTES = 96 * 2**20, 180
+
+# Pieces encoded at once; the library holds about a kilobyte for each.
+_RUN = 5_000
 
 
 class TextEncoder:
-    """Encodes texts to little-endian ids of ``dtype`` (no special tokens are
-    added; their names inside a text are ordinary text)."""
+    """Encodes texts to little-endian ids of ``dtype``, as the library does without
+    adding special tokens: the name of one inside a text becomes its id. (The names
+    of the vocabulary must not take in white space around them.)"""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         top = max(self._tokenizer.get_vocab(with_added_tokens=True).values(), default=0)
         self._code = "H" if top < 2**16 else "I"
         self.dtype = np.dtype("<u2" if top < 2**16 else "<u4")
-        self._words: dict[str, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
+        self._names = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._around_names = re.compile(f"({'|'.join(map(re.escape, self._names))})")
+        self._known: dict[str, bytes] = {}
+        self._size = 0
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text; a null text has none."""
-        if not text:
-            return b""
-        if "  " in text:  # a run of white space can be one token: cut around it
-            return self._encode_pieces([text])[0]
-        first, *rest = text.split(" ")
-        new = set(rest).difference(self._words)
-        if new:
-            if len(self._words) + len(new) > CACHED:
-                self._words.clear()
-                new = set(rest)
-            self._words.update(zip(new, self._encode_pieces([" " + w for w in new])))
-        return b"".join(self._encode_pieces([first]) + list(map(self._words.__getitem__, rest)))
-
-    def _encode_pieces(self, texts: list[str]) -> list[bytes]:
-        cut = list(map(_PIECES.findall, texts))
-        new = set().union(*cut).difference(self._pieces)
-        if new:
-            if len(self._pieces) + len(new) > CACHED:
-                self._pieces.clear()
-                new = set().union(*cut)
-            new = list(new)
-            coded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self._pieces.update((p, array(self._code, c.ids).tobytes()) for p, c in zip(new, coded))
-        known = self._pieces.__getitem__
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text; each new piece of them is encoded once."""
+        cut = [self._cut(text) if text else [] for text in texts]
+        pieces = set().union(*cut)
+        new = pieces.difference(self._known)
+        if self._size > CACHED_BYTES:  # frequent pieces are among those of any few texts
+            self._known = {p: self._known[p] for p in pieces.difference(new)}
+            self._size = sum(map(_bytes_of, self._known))
+        for run in batched(new, _RUN):
+            coded = self._tokenizer.encode_batch_fast(run, add_special_tokens=False)
+            self._known.update((p, array(self._code, c.ids).tobytes()) for p, c in zip(run, coded))
+        self._size += sum(map(_bytes_of, new))
+        known = self._known.__getitem__
         return [b"".join(map(known, pieces)) for pieces in cut]
 
+    def _cut(self, text: str) -> list[str]:
+        if not any(name in text for name in self._names):
+            return _PIECES.findall(text)
+        return [piece for i, part in enumerate(self._around_names.split(text))
+                for piece in ([part] if i % 2 else _PIECES.findall(part))]
+
+
+def _bytes_of(piece: str) -> int:
+    return _ENTRY_BYTES + 2 * len(piece)
+
 
 @lru_cache(1)
 def shared_encoder(path: str) -> TextEncoder:

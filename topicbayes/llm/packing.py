@@ -63,7 +63,7 @@ def _encoded(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         part, total = TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in slices(batch):
-                ids = [encoder.encode(t.as_py()) + end for t in rows.column("text")]
+                ids = [x + end for x in encoder.encode_all(rows.column("text").to_pylist())]
                 counts = np.array([len(x) for x in ids], np.int64) // encoder.dtype.itemsize
                 before = total + np.cumsum(counts) - counts
                 total += int(counts.sum())

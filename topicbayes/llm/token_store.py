@@ -163,14 +163,14 @@ def _writer(folder: str, tokenizer: str, end_id: int):
 
         for batch in batches:
             for few in slices(batch):
-                for k, t in zip(few.column("key").to_pylist(), few.column("text")):
+                for k, ids in zip(few.column("key").to_pylist(), encoder.encode_all(few.column("text").to_pylist())):
                     if out and size >= SHARD_BYTES and k != keys[-1]:
                         close()
                         out = None
                     if not out:
                         name, keys, sizes, size = uuid.uuid4().hex, [], [], 0
                         out = files.open_output_stream(f"{root}/{name}.ids")
-                    ids = encoder.encode(t.as_py()) + end
+                    ids += end
                     out.write(ids)
                     keys.append(k)
                     sizes.append(len(ids))
