@@ -34,8 +34,11 @@ from topicbayes.llm.token_store import mixed
 # are lattices of their own.
 _WORDS = re.compile(r" *[^ \n]+| +|\n")
 
-# Words whose segmentations a worker remembers, and those whose lattice it keeps.
-CACHED_WORDS, CACHED_LATTICES = 200_000, 20_000
+# Bytes of sampled segmentations that a worker remembers, and characters of words whose
+# lattice it keeps (about 600 bytes each).
+CACHED_BYTES, CACHED_CHARACTERS = 192 * 2**20, 200_000
+# What a remembered word and a segmentation take besides their characters and ids.
+_WORD_BYTES, _WAY_BYTES = 480, 130
 
 LONGEST = 64  # characters of a piece, at most
 
@@ -60,7 +63,9 @@ class PieceSampler:
         self._finder.make_automaton()
         self._rare = (len(self._finder) + 2.0) ** -power
         self._known: dict[str, tuple[list[float], list[float], list[bytes]]] = {}
-        self._lattice = lru_cache(CACHED_LATTICES)(self._filtered)
+        self._known_bytes = 0
+        self._lattices: dict[str, list] = {}
+        self._lattice_characters = 0
 
     def encode(self, text: str | None, key: int | None) -> bytes:
         """Ids (little-endian 32-bit) of one segmentation of the whole text."""
@@ -70,8 +75,6 @@ class PieceSampler:
         start = mixed(np.array([key or 0], np.int64), self.seed)[0]
         with np.errstate(over="ignore"):
             chances = (mixed(np.arange(len(words), dtype=np.uint64) + start, self.seed + 1) >> np.uint64(11)) * 2.0**-53
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
         return b"".join(map(self._sampled, words, chances.tolist()))
 
     def _sampled(self, word: str, chance: float) -> bytes:
@@ -79,7 +82,11 @@ class PieceSampler:
         uses up the random bits of ``chance``; new ones then follow from it and the place."""
         known = self._known.get(word)
         if known is None:
+            if self._known_bytes > CACHED_BYTES:
+                self._known.clear()
+                self._known_bytes = 0
             known = self._known[word] = ([], [], [])
+            self._known_bytes += _WORD_BYTES + 2 * len(word)
         lows, highs, found = known
         at = bisect_right(lows, chance)
         if at and chance < highs[at - 1]:
@@ -102,8 +109,19 @@ class PieceSampler:
             lows.insert(at, low)
             highs.insert(at, low + size)
             found.insert(at, coded)
+            self._known_bytes += _WAY_BYTES + len(coded)
         return coded
 
+    def _lattice(self, word: str) -> list:
+        lattice = self._lattices.get(word)
+        if lattice is None:
+            if self._lattice_characters > CACHED_CHARACTERS:
+                self._lattices.clear()
+                self._lattice_characters = 0
+            lattice = self._lattices[word] = self._filtered(word)
+            self._lattice_characters += len(word)
+        return lattice
+
     def _filtered(self, word: str) -> list[tuple[list[float], list[int], list[tuple[int, ...]]]]:
         """For each place in the word: running sums of the weight of the pieces
         that end there (with all that leads to them), their starts and ids."""
