@@ -37,18 +37,15 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_
     each query, the query's own key excepted; equal scores go to the smaller key.
 
     Vectors that are null, zero or hold null or non-finite components take no
-    part, nor do those of another length than most, or with a null key.
+    part, nor do those with a null key. A query is compared with the vectors of its own
+    length. Empty tables give no rows.
     """
     vectors, queries = _usable(vectors, key, vector), _usable(queries, key, vector)
-    sizes = vectors.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"))
-    most = sizes.orderBy(F.desc("n"), "size").first()
-    size, count = (most["size"], most["n"]) if most else (0, 0)
-    vectors, queries = vectors.where(F.size("vector") == size), queries.where(F.size("vector") == size)
-    blocks = max(1, -(-count // BLOCK_VECTORS))
+    blocks = max(1, -(-vectors.count() // BLOCK_VECTORS))
     batches = max(1, -(-queries.count() // BATCH_QUERIES))
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        return rows.select("*", F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int").alias(own),
+        return rows.select("*", F.size("vector").alias("size"), F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int").alias(own),
                            F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     rows = dealt(vectors, "block", blocks, "batch", batches)
@@ -60,7 +57,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_
         return CollisionIndex(block["key"].to_numpy(), np.stack(block["vector"])).nearest_of(
             batch["key"].to_numpy(), np.stack(batch["vector"]), k)
 
-    found = (rows.groupBy("block", "batch").cogroup(asked.groupBy("block", "batch"))
+    found = (rows.groupBy("size", "block", "batch").cogroup(asked.groupBy("size", "block", "batch"))
              .applyInPandas(find, "query long, key long, score double"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "key")
     return (stored(found, "neighbours").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
