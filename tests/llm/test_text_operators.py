@@ -177,6 +177,12 @@ def test_page_text():
     assert page_text.PageReader().read(None).text() == page_text.PageReader().read("<p").text() == ""
 
 
+def test_names_with_ambiguous_words_inside_articles():
+    page = """<div class="market-share">out</div><article><p>one</p><div class="market-share">two</div>
+    <div id="social-history">three</div><div class="wide share-bar-2">no</div><div class="comment-body">no</div></article>"""
+    assert page_text.PageReader().read(page).text() == "one\ntwo\nthree"
+
+
 def test_site_templates_are_deleted(spark):
     rows = [(i, f"http://a.example/{i}", f"<div>join us</div><p>text {i}</p><p>licence</p>") for i in range(12)]
     rows += [(99, "http://b.example/", "<div>join us</div>"), (100, None, None)]
@@ -198,6 +204,16 @@ def test_articles_are_not_taken_for_templates(spark):
         {300 + i: f"news\ntext {i}" for i in range(12)}
 
 
+def test_lists_that_articles_share_stay(spark):
+    """A made-up site of recipes with the same ingredients, and a template around them."""
+    page = "<div>join us</div><p>outside</p><article><p>recipe {}</p><ul><li>salt<li>water</ul></article><div>join us</div>"
+    plain = "<div>join us</div><p>plain {}</p>"
+    rows = [(i, f"http://a.example/{i}", (page if i < 12 else plain).format(i)) for i in range(24)]
+    found = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.key: r.text for r in found.collect()} == \
+        {i: f"recipe {i}\nsalt\nwater" if i < 12 else f"plain {i}" for i in range(24)}
+
+
 def test_toxicity_on_held_out_documents(spark):
     found = queries.score_document_toxicity(spark, data_folder("sf0.1")).where("held_out")
     labels = spark.read.parquet(data_folder("sf0.1") + "/labels.parquet")
@@ -225,6 +241,14 @@ def test_vector_search_recall(spark):
     assert vector_search.search(table.where("vec_id < 0"), table, k=10).count() == 0
 
 
+def test_vector_search_compares_vectors_of_equal_length(spark):
+    rows = [(i, [1.0 + i] * (2 + i % 2)) for i in range(7)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.search(table, table.where("vec_id < 2"), k=2).collect()
+    assert sorted((r["query"], r["rank"], r.key, r.score) for r in found) == \
+        [(0, 1, 6, 14.0), (0, 2, 4, 10.0), (1, 1, 5, 36.0), (1, 2, 3, 24.0)]
+
+
 @pytest.mark.parametrize("size, longest", [(300, 1), (16, 5)])
 def test_vector_search_recall_far_from_the_query(size, longest):
     """Many dimensions with mixed norms, and one vector much longer than all others."""
@@ -249,6 +273,37 @@ def test_sampled_pieces_are_lossless_and_reproducible(docs):
     assert len({sampler.encode("internation", key) for key in range(200)}) > 1
 
 
+def test_pieces_are_sampled_by_the_weights_of_all_ways():
+    """Shares of 20,000 samples against all ways to cut a word, weighted by rank."""
+    path, word = f"{FILES}/piece_bpe_32k.model", " then"
+    model = sampled_pieces.SentencePieceProcessor(model_file=path)
+    normal = [i for i in range(model.vocab_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
+    rank = {model.id_to_piece(i).replace("▁", " "): (r, i) for r, i in enumerate(normal)}
+    ways = {}
+    for cuts in itertools.product([False, True], repeat=len(word) - 1):
+        ends = [i + 1 for i, cut in enumerate(cuts) if cut] + [len(word)]
+        parts = [word[a:b] for a, b in zip([0, *ends], ends)]
+        if all(p in rank for p in parts):
+            ways[tuple(rank[p][1] for p in parts)] = np.prod([1 / (rank[p][0] + 2) for p in parts])
+    sampler, total = sampled_pieces.PieceSampler(path), sum(ways.values())
+    found = [tuple(np.frombuffer(sampler.encode("then", key), "<i4").tolist()) for key in range(20_000)]
+    assert set(found) <= set(ways)
+    for way, weight in ways.items():
+        assert abs(found.count(way) / 20_000 - weight / total) < 0.02
+
+
+def test_sampler_forgets_within_its_bounds(monkeypatch):
+    """What a worker remembers never changes a segmentation."""
+    path = f"{FILES}/piece_bpe_32k.model"
+    texts = [words(i, 20) for i in range(0, 280, 7)] * 2
+    want = [sampled_pieces.PieceSampler(path).encode(t, i) for i, t in enumerate(texts)]
+    monkeypatch.setattr(sampled_pieces, "CACHED_BYTES", 5000)
+    monkeypatch.setattr(sampled_pieces, "CACHED_CHARACTERS", 50)
+    sampler = sampled_pieces.PieceSampler(path)
+    assert [sampler.encode(t, i) for i, t in enumerate(texts)] == want
+    assert len(sampler._known) < 30 and len(sampler._lattices) < 30
+
+
 def test_long_words_are_sampled_from_end_to_start():
     sampler = sampled_pieces.PieceSampler(f"{FILES}/piece_bpe_32k.model")
     found = [np.frombuffer(sampler.encode("internation" * 200, key), "<i4") for key in range(300)]

@@ -5,7 +5,8 @@ page is hashed with all that it holds; Spark counts the hashes for each host, an
 elements that stand on a good share of a host's different pages are deleted. What a
 template fills anew on every page, such as menus, adverts or reader comments, is told
 by its tag, role or class. Paragraphs and headings are never deleted for recurring:
-articles quote, and carry licence lines. Nor are articles inside a recurring element.
+articles quote, and carry licence lines. Nor is anything in an article, such as a list
+of ingredients that many recipes share, nor an article inside a recurring element.
 """
 
 from __future__ import annotations
@@ -41,6 +42,11 @@ NOISE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu
 NOISE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
 consent cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice notices popup
 promo share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+# Those that articles use for other things too, and words that say nothing of their own:
+# a name made of such words alone marks noise inside an article, others do not.
+AMBIGUOUS_WORDS = frozenset("banner cookie cookies footer header menu notice notices share sharing social".split())
+FILLING_WORDS = frozenset("""area bar block box buttons container content group inner item items js links list
+outer panel section signup slot top unit wrap wrapper""".split())
 
 # A new element of the first kind ends an open one of the second, up to the given limits.
 _ROWS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
@@ -119,7 +125,7 @@ class PageReader:
             return
         outer = self._open[-1]
         article = tag in ARTICLES
-        noise = tag in NOISE_TAGS or attrs != "" and tag not in UNMARKED and _marked(attrs)
+        noise = tag in NOISE_TAGS or attrs != "" and tag not in UNMARKED and _marked(attrs, outer.article > 0)
         if article and not noise:
             self._articles = True
         # An article stands on its own, even inside an unclosed menu or advert.
@@ -156,9 +162,9 @@ class PageReader:
         self._open[-1].digest.update(element.digest.digest())
         if element.tag in CONTAINERS:
             self.subtrees.add(digest)
-            if digest in self._templates:
+            if digest in self._templates and not element.article:
                 self._flush()
-                self._blocks[element.first:] = [b for b in self._blocks[element.first:] if b[1] > element.article]
+                self._blocks[element.first:] = [b for b in self._blocks[element.first:] if b[1]]
 
     def _flush(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -167,13 +173,21 @@ class PageReader:
             self._blocks.append((text, self._open[-1].article))
 
 
-def _marked(attrs: str) -> bool:
-    """Whether a role, class or id says that an element is not the article."""
+def _marked(attrs: str, in_article: bool) -> bool:
+    """Whether a role, class or id says that an element is not the article. Inside an
+    article an ambiguous word needs more: "share-bar" is noise, "market-share" is not."""
     for name, *values in _ATTRIBUTE.findall(attrs):
         value = unescape("".join(values)).lower()
-        if (value in NOISE_ROLES if name.lower() == "role"
-                else not NOISE_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", value))):
-            return True
+        if name.lower() == "role":
+            if value in NOISE_ROLES:
+                return True
+            continue
+        for part in value.split():
+            words = set(re.split(r"[^a-z0-9]+", part))
+            clear = NOISE_WORDS - AMBIGUOUS_WORDS if in_article else NOISE_WORDS
+            whole = all(w in NOISE_WORDS or w in FILLING_WORDS or not w or w.isdigit() for w in words)
+            if words & clear or whole and words & NOISE_WORDS:
+                return True
     return False
 
 
