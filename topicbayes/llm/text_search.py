@@ -1,14 +1,12 @@
 """Exact top-k text search by BM25.
 
-Documents are dealt out to shards. A shard's inverted index keeps, for every term
-and every block of documents, the postings and their greatest weight. Summed over
-a query's terms, these bound the scores in each block; blocks are scored from the
-highest bound down, and the rest is skipped once no bound exceeds the k-th best
-score so far. Documents with the same most frequent word stand together, which
-sets languages and subjects apart and makes the bounds tighter.
+Every task indexes its own documents, some thousands at a time, and reads the weighted
+queries from files. Blocks of documents whose greatest weights cannot lift a query above
+its k-th best score so far are skipped (see ``functions.sparse_search``). Texts are not
+moved, and a task passes on k documents for each query, however many it has seen.
 
 Document frequencies and the mean length come from all documents, so the scores
-of all shards compare, and the best of all shards are the exact result.
+of all tasks compare, and the best of all tasks are the exact result.
 """
 
 from __future__ import annotations
@@ -16,19 +14,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicbayes.functions.sparse_search import FOUND, best_matches
 from topicbayes.llm.near_duplicates import word_hashes
 from topicbayes.llm.packing import slices
 from topicbayes.llm.storage import keyed_text, stored
+from topicbayes.plans.storage import run_folder
 
 K1, B = 1.2, 0.75
-SHARD_DOCUMENTS, BATCH_QUERIES = 8_192, 8_192
-BLOCK = 128  # documents that share a bound
-FIRST_BLOCKS = 4  # scored before the first comparison of bounds
 
 
 def terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -36,63 +32,6 @@ def terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(word_hashes((text or "").encode().lower().split()), return_counts=True)
 
 
-class ShardIndex:
-    """The inverted index of one shard."""
-
-    def __init__(self, keys: np.ndarray, texts: list[str | None], mean_words: float):
-        bags = [terms(t) for t in texts]
-        order = np.argsort([int(t[c.argmax()]) if len(t) else 0 for t, c in bags], kind="stable")
-        bags, self.keys = [bags[i] for i in order], keys[order]
-        document = np.repeat(np.arange(len(bags), dtype=np.int32), [len(t) for t, _ in bags])
-        term = np.concatenate([t for t, _ in bags])
-        count = np.concatenate([c for _, c in bags]).astype(np.float32)
-        words = np.array([c.sum() for _, c in bags], np.float32)
-        weight = count * (K1 + 1) / (count + K1 * (1 - B + B * words / mean_words)[document])
-        order = np.argsort(term, kind="stable")
-        term, self._document, self._weight = term[order], document[order], weight[order].astype(np.float64)
-        block = self._document // BLOCK
-        new_term = np.concatenate([[True], term[1:] != term[:-1]])[:len(term)]
-        starts = np.flatnonzero(new_term | np.concatenate([[True], block[1:] != block[:-1]])[:len(term)])
-        # A run: the postings of one term in one block.
-        self._run_start, self._run_size = starts, np.diff(np.append(starts, len(term)))
-        self._run_block = block[starts]
-        self._run_most = np.maximum.reduceat(self._weight, starts) if len(starts) else self._weight
-        first = np.flatnonzero(new_term[starts])
-        self._terms, self._first_run = term[starts][first], np.append(first, len(starts))
-
-    def best(self, query: int, asked: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Keys and scores of the best ``k`` documents that share a term."""
-        at = np.minimum(np.searchsorted(self._terms, asked), max(0, len(self._terms) - 1))
-        known = self._terms[at] == asked if len(self._terms) else np.zeros(len(asked), bool)
-        at, weights = at[known], weights[known]
-        runs, of = _ranges(self._first_run[at], self._first_run[at + 1] - self._first_run[at])
-        run_weight, run_block = weights[of], self._run_block[runs]
-        bounds = np.bincount(run_block, run_weight * self._run_most[runs])
-        keys, scores = np.empty(0, np.int64), np.empty(0)
-        left, size = np.argsort(-bounds, kind="stable"), FIRST_BLOCKS
-        while len(left):
-            chosen = np.zeros(len(bounds), bool)
-            chosen[left[:size]] = True
-            here = chosen[run_block]
-            postings, of = _ranges(self._run_start[runs[here]], self._run_size[runs[here]])
-            total = np.bincount(self._document[postings], run_weight[here][of] * self._weight[postings])
-            found = np.flatnonzero(total)
-            found = found[self.keys[found] != query]
-            keys, scores = np.append(keys, self.keys[found]), np.append(scores, total[found])
-            best = np.lexsort((keys, -scores))[:k]
-            keys, scores = keys[best], scores[best]
-            left, size = left[size:], size * 4
-            if len(keys) == k:  # rounding can lift a score above its bound
-                left = left[bounds[left] >= scores[-1] * (1 - 1e-9)]
-        return keys, scores
-
-
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All places of several ranges, and the range of each."""
-    of = np.repeat(np.arange(len(sizes)), sizes)
-    return np.arange(len(of)) + (starts - np.cumsum(sizes) + sizes)[of], of
-
-
 def search_text(rows: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id",
                 text: str = "text") -> DataFrame:
     """``query``, ``rank``, ``key`` and ``score`` of the ``k`` best documents for
@@ -107,35 +46,31 @@ def search_text(rows: DataFrame, queries: DataFrame, k: int = 10, key: str = "do
     count = rows.count()
     asked = queries.mapInArrow(_query_terms, "query long, term long, times long")
     rarity = F.log(1 + (count - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
-    asked = stored(asked.join(counted, "term").groupBy("query").agg(
-        F.sort_array(F.collect_list(F.struct("term", (F.col("times") * rarity).alias("weight")))).alias("terms")), "queries")
-    shards = max(1, -(-count // SHARD_DOCUMENTS))
-    batches = max(1, -(-asked.count() // BATCH_QUERIES))
-
-    def dealt(rows: DataFrame, key: str, own: str, parts: int, other: str, others: int) -> DataFrame:
-        return rows.select("*", F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias(own),
-                           F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
-
-    def find(shard: pd.DataFrame, batch: pd.DataFrame) -> pd.DataFrame:
-        if not len(shard) or not len(batch):
-            return pd.DataFrame({"query": [], "key": [], "score": []})
-        index = ShardIndex(shard["key"].to_numpy(), shard["text"].tolist(), words / count)
-        out = []
-        for query, found, weights in zip(batch["query"].tolist(), batch["terms"], batch["weights"]):
-            found = np.asarray(found, np.int64).view(np.uint64)
-            keys, scores = index.best(query, found, np.asarray(weights), k)
-            out.append(pd.DataFrame({"query": query, "key": keys, "score": scores}))
-        return pd.concat(out)
-
-    asked = asked.select("query", F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights"))
-    found = (dealt(rows, "key", "shard", shards, "batch", batches).groupBy("shard", "batch")
-             .cogroup(dealt(asked, "query", "batch", batches, "shard", shards).groupBy("shard", "batch"))
-             .applyInPandas(find, "query long, key long, score double"))
+    asked = asked.join(counted, "term").groupBy("query").agg(
+        F.sort_array(F.collect_list(F.struct("term", (F.col("times") * rarity).alias("weight")))).alias("terms"))
+    folder = run_folder(rows.sparkSession, "queries")
+    asked.select("query", F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights")).write.parquet(folder)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return best_matches(_weighted(batches, words / max(1, count)), folder, k, own=True)
+
+    found = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).mapInArrow(find, FOUND)
     best = Window.partitionBy("query").orderBy(F.desc("score"), "key")
     return (stored(found, "found").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query", "rank", "key", "score"))
 
 
+def _weighted(batches: Iterator[pa.RecordBatch], mean_words: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Keys, numbers of distinct terms, terms and their weights of a few documents at a time."""
+    for batch in batches:
+        for few in slices(batch):
+            found, counts = zip(*(terms(t.as_py()) for t in few.column("text")))
+            sizes, count = np.array(list(map(len, found))), np.concatenate(counts).astype(np.float32)
+            length = np.repeat(np.array([c.sum() for c in counts], np.float32), sizes)
+            weights = count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_words))
+            yield few.column("key").to_numpy(), sizes, np.concatenate(found).view(np.int64), weights.astype(np.float64)
+
+
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each term of a run of documents, how many have it and how often."""
     for batch in batches:
