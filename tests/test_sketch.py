@@ -43,3 +43,10 @@ def test_a_large_enough_store_classifies_like_the_exact_model(tables):
     assert abs(estimated.vocab_size / exact.vocab_size - 1) < 0.05
     labels = [{r.doc_id: r.label for r in scoring.predict(m, t.test_docs).collect()} for m in (estimated, exact)]
     assert sum(labels[0][d] == c for d, c in labels[1].items()) >= 0.95 * len(labels[1])
+
+
+def test_a_narrower_store_can_be_made_from_a_wider_one(tables):
+    _, retained, stop = tables
+    made, counted = sketch.narrowed(sketch.sketch_terms(retained, stop, DEFAULT_CATEGORIES, 6_000), 2_000), \
+        sketch.sketch_terms(retained, stop, DEFAULT_CATEGORIES, 2_000)
+    assert sorted(made.collect()) == sorted(counted.collect())

@@ -46,6 +46,20 @@ def merge_sketches(one: DataFrame, other: DataFrame) -> DataFrame:
     return one.unionByName(other).groupBy("line", "counter").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
 
 
+def narrowed(sketch: DataFrame, width: int) -> DataFrame:
+    """The sketch that ``sketch_terms`` makes with a ``width`` of which this one's is a multiple."""
+    counts = [c for c in sketch.columns if c not in ("line", "counter")]
+    return (sketch.groupBy("line", F.pmod("counter", F.lit(width)).cast("int").alias("counter"))
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in counts]))
+
+
+def vocabularies(labelled: DataFrame, docs: DataFrame, stop: StopList | None) -> tuple[DataFrame, int]:
+    """The distinct words of ``docs`` as ``term``, and about how many there are in training."""
+    terms = token_occurrences(docs.select("doc_id", "text"), stop).select("term").distinct()
+    size = token_occurrences(labelled.select("doc_id", "text"), stop).agg(F.approx_count_distinct("term", 0.01)).first()[0]
+    return terms, size
+
+
 def estimated_counts(sketch: DataFrame, terms: DataFrame, width: int = WIDTH, depth: int = DEPTH) -> DataFrame:
     """``term, n0 .. n{C-1}`` for the distinct ``terms``: never below the true counts."""
     counts = [c for c in sketch.columns if c not in ("line", "counter")]
@@ -55,13 +69,14 @@ def estimated_counts(sketch: DataFrame, terms: DataFrame, width: int = WIDTH, de
 
 
 def sketched_model(sketch: DataFrame, labelled: DataFrame, docs: DataFrame, stop: StopList | None,
-                   categories: tuple[str, ...], width: int = WIDTH, depth: int = DEPTH) -> NaiveBayesModel:
+                   categories: tuple[str, ...], width: int = WIDTH, depth: int = DEPTH,
+                   words: tuple[DataFrame, int] | None = None) -> NaiveBayesModel:
     """A model for classifying ``docs``, with the counts that the sketch gives for their words.
 
-    One line of the sketch adds up to T(c) exactly; the vocabulary size is estimated."""
-    terms = token_occurrences(docs.select("doc_id", "text"), stop).select("term").distinct()
+    One line of the sketch adds up to T(c) exactly; the vocabulary size is estimated. Models
+    of the same documents can share their ``words``, which ``vocabularies`` gives."""
+    terms, size = words or vocabularies(labelled, docs, stop)
     sums = sketch.where("line = 0").agg(*[F.coalesce(F.sum(f"n{i}"), F.lit(0)) for i in range(len(categories))]).first()
-    size = token_occurrences(labelled.select("doc_id", "text"), stop).agg(F.approx_count_distinct("term", 0.01)).first()[0]
     found = {r["label"]: r["n_docs"] for r in class_document_counts(labelled).collect()}  # a row per category
     classes = tuple(ClassStat(c, found[c], int(t)) for c, t in zip(categories, sums) if c in found)
     return NaiveBayesModel(estimated_counts(sketch, terms, width, depth), categories, classes, size, stop)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from topicbayes.functions.text import DEFAULT_CATEGORIES, normalise_categories
 from topicbayes.operators import approx, evaluation, labels, model, neighbours, scoring, sketch, tokens, topic_sets
 from topicbayes.plans import jobs, promotion
-from topicbayes.plans.storage import run_folder
+from topicbayes.plans.storage import materialize, run_folder
 from topicbayes.sources import model_store
 from topicbayes.sources.sinks import ordered_predictions
 from topicbayes.sources.tables import NewswireTables
@@ -207,13 +207,19 @@ def estimate_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fixed_size_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    """Test accuracy of the model with its counts in stores of three sizes."""
+    """Test accuracy of the model with its counts in stores of three sizes. The training
+    stories are counted once, into the largest; the others are made from it."""
     t = _tables(spark, folder)
     retained, stop, parts = _labelled(t), t.stoplist(), []
+    terms, vocabulary = sketch.vocabularies(retained, t.test_docs, stop)
+    words = materialize(terms), vocabulary
+    path = run_folder(spark, "sketch")
+    sketch.sketch_terms(retained, stop, DEFAULT_CATEGORIES, 300_000).write.parquet(path)
+    largest = spark.read.parquet(path)
     for width in (3_000, 30_000, 300_000):
         path = run_folder(spark, "sketch")
-        sketch.sketch_terms(retained, stop, DEFAULT_CATEGORIES, width).write.parquet(path)
-        m = sketch.sketched_model(spark.read.parquet(path), retained, t.test_docs, stop, DEFAULT_CATEGORIES, width)
+        sketch.narrowed(largest, width).write.parquet(path)
+        m = sketch.sketched_model(spark.read.parquet(path), retained, t.test_docs, stop, DEFAULT_CATEGORIES, width, words=words)
         size = width * sketch.DEPTH * len(DEFAULT_CATEGORIES) * 8
         parts.append(evaluation.accuracy(scoring.predict(m, t.test_docs), t.test_topics)
                      .select(F.lit(size).cast("bigint").alias("store_bytes"), "*"))
