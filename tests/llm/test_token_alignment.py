@@ -7,7 +7,7 @@ from collections import Counter
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from topicbayes.llm.token_alignment import align_tokens
+from topicbayes.llm.token_alignment import Aligner, align_tokens
 
 A, B = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 PARTS = ["a", "b", "the", " ", " ", "  ", "\n", "\r", "\t", "\xa0", "\x85", "\x1c", "\x0b", "!", "'s", "'", "é", "ß", "中", "文",
@@ -73,3 +73,15 @@ def test_matches_brute_force(spark):
     for i, want in enumerate(plain_alignment(texts)):
         assert found[i if i != 6 else -1] == want, repr(texts[i])
     assert align_tokens(docs.limit(0), A, B).collect() == []
+
+
+def test_pairs_are_found_without_writing_groups():
+    aligner, texts = Aligner(A, B), ["one two three", None, "a 中文 tale, retold -----"]
+    written = [aligner.written(units) for units in aligner.units(texts)]
+    pairs = sorted(aligner.pairs.tolist())
+    aligner.write_groups(False)
+    sizes = [len(units) for units in aligner.units(texts)]
+    assert sorted(aligner.pairs.tolist()) == pairs and not aligner._groups
+    aligner.write_groups(True)
+    found = aligner.units(texts)
+    assert [len(units) for units in found] == sizes and [aligner.written(units) for units in found] == written

@@ -103,8 +103,15 @@ class Aligner:
         self._length_b = np.array(list(map(len, self._bytes_b)))
         self._size = max(size_a, self.size_b)
         self._written = [f"{i}{mark}" for mark in ",|;" for i in range(self._size)]
+        self._writing = True
         self.forget()
 
+    def write_groups(self, wanted: bool) -> None:
+        """Whether ``written`` is going to be asked for; units are learnt faster without."""
+        if wanted != self._writing:
+            self._writing = wanted
+            self.forget()
+
     def forget(self) -> None:
         self._known: dict[str, int] = {}
         self._groups: list[str] = []
@@ -158,7 +165,7 @@ class Aligner:
                 self._learn(new[:half])
                 self._learn(new[half:])
             return
-        self._known.update(zip(run, range(len(self._groups), len(self._groups) + len(run))))
+        self._known.update(zip(run, range(len(self.sizes), len(self.sizes) + len(run))))
 
         ids_b = np.array(ids_b)
         ends_a, ends_b = np.cumsum(self._length_a[ids_a]), np.cumsum(self._length_b[ids_b])
@@ -180,6 +187,8 @@ class Aligner:
         self.pairs, self.times = np.concatenate([self.pairs, pairs]), np.concatenate([self.times, times])
         self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(np.bincount(owner))])
 
+        if not self._writing:
+            return
         # Each id is written with the sign after it: "," within a group, "|" or ";" at its end.
         marks = np.concatenate([ids_a + self._size * np.isin(ends_a, cuts), ids_b + 2 * self._size * np.isin(ends_b, cuts)])
         order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
@@ -224,6 +233,7 @@ def _pairs(paths: tuple[str, str]):
     """First pass: a task's distinct pairs, and how many of its documents have each."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, leaf = shared_aligner(*paths), TaskContext.get().partitionId()
+        aligner.write_groups(False)
         pairs = counts = np.zeros(0, np.int64)
         for _, texts in _runs(batches):
             found = aligner.units(texts)
@@ -361,6 +371,7 @@ def _looked_up(paths: tuple[str, str], folder: str, names: dict[int, str]):
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, counts = shared_aligner(*paths), _opened(folder, shards)
+        aligner.write_groups(True)
         for keys, texts in _runs(batches):
             found = aligner.units(texts)
             aligner.score(counts)
