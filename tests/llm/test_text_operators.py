@@ -304,6 +304,21 @@ def test_sampler_forgets_within_its_bounds(monkeypatch):
     assert len(sampler._known) < 30 and len(sampler._lattices) < 30
 
 
+def test_words_sampled_side_by_side_get_the_pieces_they_get_alone(monkeypatch):
+    path = f"{FILES}/piece_bpe_32k.model"
+    texts = [*(words(i, 40) for i in range(60)), None, "", " ", "  two  spaces\n\nlines\n", "internation" * 30, "naïve \0 \U0001f9ff漢字 𒀀 x", "x"]
+    keys = [None, *range(1, len(texts))]
+    alone = sampled_pieces.PieceSampler(path)
+    want = [alone.encode(t, k) for t, k in zip(texts, keys)]
+    monkeypatch.setattr(sampled_pieces, "_RUN", 70)
+    monkeypatch.setattr(sampled_pieces, "MET_WORDS", 100)
+    sampler = sampled_pieces.PieceSampler(path)
+    ids, ends = sampler.encode_all(texts, keys)
+    assert [ids[a:b].tobytes() for a, b in itertools.pairwise(ends)] == want
+    assert len(sampler._known) < 10 and len(sampler._met) <= 170  # few words needed the slow way
+    assert [x.tolist() for x in sampler.encode_all([None, ""], [1, 2])] == [[], [0, 0, 0]]
+
+
 def test_long_words_are_sampled_from_end_to_start():
     sampler = sampled_pieces.PieceSampler(f"{FILES}/piece_bpe_32k.model")
     found = [np.frombuffer(sampler.encode("internation" * 200, key), "<i4") for key in range(300)]

@@ -6,6 +6,9 @@ walks from the word's end to its start, choosing every piece with its exact
 probability. The choices follow from the row's key and the word's place, so a
 rerun gives the same ids, and another seed gives others.
 
+Nearly all words are short and spelled in common characters. They go through both
+steps side by side, many at a time; the others are sampled one by one.
+
 A merge vocabulary has ranks instead of probabilities. Its pieces are in order of
 frequency, so the piece of rank r gets a weight proportional to 1 / (r + 2)
 (Zipf's law), raised to a power that makes sampling sharper or flatter.
@@ -18,6 +21,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, count
 
 import ahocorasick
 import numpy as np
@@ -34,14 +38,21 @@ from topicbayes.llm.token_store import mixed
 # are lattices of their own.
 _WORDS = re.compile(r" *[^ \n]+| +|\n")
 
-# Bytes of sampled segmentations that a worker remembers, and characters of words whose
-# lattice it keeps (about 600 bytes each).
-CACHED_BYTES, CACHED_CHARACTERS = 192 * 2**20, 200_000
+# Of words sampled one by one: bytes of segmentations that a worker remembers, and
+# characters of words whose lattice it keeps (about 600 bytes each).
+CACHED_BYTES, CACHED_CHARACTERS = 48 * 2**20, 50_000
 # What a remembered word and a segmentation take besides their characters and ids.
 _WORD_BYTES, _WAY_BYTES = 480, 130
 
 LONGEST = 64  # characters of a piece, at most
 
+# Words sampled side by side at once, and characters of the longest of them.
+_RUN, _SHORT = 100_000, 32
+# Words after which a worker forgets the pieces it found in those not in use (about 350 bytes each).
+MET_WORDS = 150_000
+# A share of chance this small has used up its random bits.
+_WORN = 2.0**-30
+
 
 class PieceSampler:
     """Samples segmentations with the pieces of a SentencePiece model file."""
@@ -50,32 +61,139 @@ class PieceSampler:
         model = SentencePieceProcessor(model_file=path)
         self.seed = seed
         self._bytes = {}
-        self._singles = set()
-        self._finder = ahocorasick.Automaton()  # of all pieces that end at a place
+        self._singles, characters = set(), set()
+        self._finder = ahocorasick.Automaton()  # numbers of all pieces that end at a place
+        self._pieces = []  # length, weight and ids of each
         for i in range(model.vocab_size()):
             if model.is_byte(i):
                 self._bytes[int(model.id_to_piece(i)[1:-1], 16)] = i
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 piece = model.id_to_piece(i).replace("▁", " ")
-                self._finder.add_word(piece, (len(piece), (len(self._finder) + 2.0) ** -power, (i,)))
+                self._finder.add_word(piece, len(self._pieces))
+                self._pieces.append((len(piece), (len(self._pieces) + 2.0) ** -power, (i,)))
+                characters.update(piece)
                 if len(piece) == 1:
                     self._singles.add(piece)
         self._finder.make_automaton()
-        self._rare = (len(self._finder) + 2.0) ** -power
+        self._rare = (len(self._pieces) + 2.0) ** -power
+        self._lengths = np.array([p[0] for p in self._pieces], np.int32)
+        self._shares = np.array([p[1] for p in self._pieces])
+        self._ids = np.array([p[2][0] for p in self._pieces], "<i4")
+        self._gap = next(c for c in map(chr, count()) if c not in characters)
+        self._short = _SHORT if self._rare**_SHORT > 1e-150 else 0  # no weight needs scaling
         self._known: dict[str, tuple[list[float], list[float], list[bytes]]] = {}
         self._known_bytes = 0
+        self._met: dict[str, bytes] = {}
         self._lattices: dict[str, list] = {}
         self._lattice_characters = 0
 
     def encode(self, text: str | None, key: int | None) -> bytes:
         """Ids (little-endian 32-bit) of one segmentation of the whole text."""
-        if not text:
-            return b""
-        words = _WORDS.findall(" " + text)
+        words, chances = self._drawn(text, key)
+        return b"".join(map(self._sampled, words, chances.tolist()))
+
+    def encode_all(self, texts: list[str | None], keys: list[int | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that ``encode`` gives for each text, one after the other, and the
+        places where each text begins and the last one ends."""
+        drawn = [self._drawn(text, key) for text, key in zip(texts, keys)]
+        words = [word for found, _ in drawn for word in found]
+        chances = np.concatenate([np.empty(0), *(c for _, c in drawn)])
+        runs = [self._side_by_side(words[i:i + _RUN], chances[i:i + _RUN]) for i in range(0, len(words), _RUN)]
+        ends = np.cumsum(np.concatenate([[0], *(sizes for _, sizes in runs)]), dtype=np.int64)
+        return (np.concatenate([np.empty(0, "<i4"), *(ids for ids, _ in runs)]),
+                ends[np.cumsum([0, *(len(found) for found, _ in drawn)])])
+
+    def _drawn(self, text: str | None, key: int | None) -> tuple[list[str], np.ndarray]:
+        """The words of a text and a random number from 0 to 1 for each."""
+        words = _WORDS.findall(" " + text) if text else []
         start = mixed(np.array([key or 0], np.int64), self.seed)[0]
         with np.errstate(over="ignore"):
-            chances = (mixed(np.arange(len(words), dtype=np.uint64) + start, self.seed + 1) >> np.uint64(11)) * 2.0**-53
-        return b"".join(map(self._sampled, words, chances.tolist()))
+            return words, (mixed(np.arange(len(words), dtype=np.uint64) + start, self.seed + 1) >> np.uint64(11)) * 2.0**-53
+
+    def _side_by_side(self, words: list[str], chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words``, and how many each has. The places in the distinct
+        words are numbered through, with one before each word."""
+        number = {word: i for i, word in enumerate(dict.fromkeys(words))}
+        word = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+        short = [w if len(w) <= self._short else "" for w in number]
+        lengths = np.fromiter(map(len, short), np.int64, len(short))
+        starts = np.cumsum(lengths + 1) - lengths - 1
+        found = self._found(short)
+        matches = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        plain = matches > 0
+        piece, end = np.divmod(np.frombuffer(b"".join(found), "<i4"), LONGEST)
+        to, length = np.repeat(starts, matches) + end, self._lengths[piece]
+
+        # Forward: place after place in all words, and there one piece after the other.
+        first = np.flatnonzero(np.diff(to, prepend=-1))
+        last = np.append(first[1:], len(to)) - 1
+        rank = np.arange(len(to)) - np.repeat(first, last - first + 1)
+        step = (end * LONGEST + rank).astype(np.int16)
+        order = np.argsort(step, kind="stable")
+        weight, sums, share = np.zeros(lengths.sum() + len(short)), np.empty(len(to)), self._shares[piece]
+        weight[starts] = 1.0
+        for now in np.split(order, np.flatnonzero(np.diff(step[order])) + 1):
+            weight[to[now]] += weight[to[now] - length[now]] * share[now]
+            sums[now] = weight[to[now]]
+        firsts, lasts = np.zeros((2, len(weight)), np.int64)
+        firsts[to[first]], lasts[to[first]] = first, last
+
+        # Backward: every word takes its last piece, then the one before it, and so on.
+        alone = ~plain[word]
+        rows, taken = np.flatnonzero(~alone), []
+        at, drawn = (starts + lengths)[word[rows]], chances[rows]
+        low, size = np.zeros(len(rows)), np.ones(len(rows))
+        while len(rows):
+            i, final = firsts[at], lasts[at]
+            total = sums[final]
+            aim = (drawn - low) / size * total
+            ahead = np.flatnonzero((sums[i] <= aim) & (i < final))
+            while len(ahead):
+                i[ahead] += 1
+                ahead = ahead[(sums[i[ahead]] <= aim[ahead]) & (i[ahead] < final[ahead])]
+            below = np.where(i > firsts[at], sums[i - 1], 0.0)
+            low, size = low + size * below / total, size * (sums[i] - below) / total
+            taken.append((rows, self._ids[piece[i]]))
+            at = at - length[i]
+            more = at > starts[word[rows]]
+            worn = more & (size < _WORN)
+            alone[rows[worn]] = True
+            more &= ~worn
+            rows, at, drawn, low, size = rows[more], at[more], drawn[more], low[more], size[more]
+
+        sizes = np.zeros(len(words), np.int64)
+        for rows, _ in taken:
+            sizes[rows] += 1
+        others = {r: np.frombuffer(self._sampled(words[r], float(chances[r])), "<i4") for r in np.flatnonzero(alone).tolist()}
+        for r, coded in others.items():
+            sizes[r] = len(coded)
+        ends = np.cumsum(sizes)
+        ids, place = np.empty(sizes.sum(), "<i4"), ends.copy()
+        for rows, coded in taken:
+            place[rows] -= 1
+            ids[place[rows]] = coded
+        for r, coded in others.items():
+            ids[ends[r] - len(coded):ends[r]] = coded
+        return ids, sizes
+
+    def _found(self, words: list[str]) -> list[bytes]:
+        """For each word all pieces in it, as ``LONGEST`` times the piece's number plus
+        the place where it ends. A word with a character that is no piece has none."""
+        if len(self._met) > MET_WORDS:
+            self._met = {w: self._met[w] for w in words if w in self._met}
+        new = list(set(words).difference(self._met))
+        lengths = np.fromiter(map(len, new), np.int64, len(new))
+        starts = np.cumsum(lengths + 1) - lengths - 1
+        found = np.fromiter(chain.from_iterable(self._finder.iter(self._gap.join(new))), np.int32)
+        last, piece = found[::2], found[1::2]
+        word = np.repeat(np.arange(len(new)), lengths + 1)[last]
+        singles = np.bincount(word[self._lengths[piece] == 1], minlength=len(new))
+        kept = (singles == lengths)[word]
+        last, piece, word = last[kept], piece[kept], word[kept]
+        coded = (piece * LONGEST + last + 1 - starts[word]).astype("<i4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(word, minlength=len(new)))).tolist()
+        self._met.update((w, coded[a:b]) for w, a, b in zip(new, [0, *ends], ends))
+        return [self._met[w] for w in words]
 
     def _sampled(self, word: str, chance: float) -> bytes:
         """The segmentation of ``word`` whose share of 0..1 holds ``chance``. A long word
@@ -94,7 +212,7 @@ class PieceSampler:
         lattice, end = self._lattice(word), len(word)
         ids, low, size, drawn = [], 0.0, 1.0, chance
         while end:
-            if size < 2.0**-30:
+            if size < _WORN:
                 bits = mixed(np.array([chance]).view(np.uint64), self.seed + 1 + end)[0]
                 low, size, drawn = 0.0, 1.0, int(bits >> np.uint64(11)) * 2.0**-53
             sums, starts, pieces = lattice[end]
@@ -125,7 +243,7 @@ class PieceSampler:
     def _filtered(self, word: str) -> list[tuple[list[float], list[int], list[tuple[int, ...]]]]:
         """For each place in the word: running sums of the weight of the pieces
         that end there (with all that leads to them), their starts and ids."""
-        found = [(last + 1, *piece) for last, piece in self._finder.iter(word)]
+        found = [(last + 1, *self._pieces[piece]) for last, piece in self._finder.iter(word)]
         if not self._singles.issuperset(word):  # characters without a piece are spelled in bytes
             found += [(i + 1, 1, self._rare, tuple(self._bytes[b] for b in c.encode()))
                       for i, c in enumerate(word) if c not in self._singles]
@@ -176,10 +294,9 @@ def encode_pieces(rows: DataFrame, model: str, power: float = 1.0, seed: int = 0
         for batch in batches:
             for few in slices(batch):
                 gc.disable()  # the lattices hold no cycles, and are many to search for some
-                ids = [sampler.encode(t.as_py(), k.as_py()) for k, t in zip(few.column("key"), few.column("text"))]
+                ids, ends = sampler.encode_all(few.column("text").to_pylist(), few.column("key").to_pylist())
                 gc.enable()
-                ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([few.column("key"), few.column("text"), ids], names=["key", "text", "ids"])
 
     return keyed_text(rows, key, text).mapInArrow(encode, "key long, text string, ids array<int>")
