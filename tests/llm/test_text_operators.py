@@ -50,6 +50,16 @@ def test_encoder_gives_the_ids_of_the_whole_text(name):
             whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_latin_words_go_straight_to_the_merges(name):
+    encoder, whole = TextEncoder(f"{FILES}/{name}"), Tokenizer.from_file(f"{FILES}/{name}")
+    letters = "".join(filter(str.isalpha, map(chr, range(0x250)))).translate(dict.fromkeys(map(ord, "ªµºİ")))
+    texts = ["Then the naïve Straße", " ".join(letters), " ".join(letters[i:i + 7] for i in range(len(letters)))]
+    encoder._tokenizer = None  # no other way is left
+    assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode_all(texts)] == \
+        [whole.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_encoder_forgets_words_within_its_bound(monkeypatch):
     monkeypatch.setattr(encoding, "CACHED_BYTES", 3000)
     path = f"{FILES}/byte_bpe_50k.json"
