@@ -329,6 +329,14 @@ def test_words_sampled_side_by_side_get_the_pieces_they_get_alone(monkeypatch):
     assert [x.tolist() for x in sampler.encode_all([None, ""], [1, 2])] == [[], [0, 0, 0]]
 
 
+def test_pieces_are_found_in_all_new_words_at_once():
+    sampler, texts = sampled_pieces.PieceSampler(f"{FILES}/piece_bpe_32k.model"), [words(0, 90), "the naïve internation", "then"]
+    want = [sampler.encode(text, key) for key, text in enumerate(texts)]
+    sampler._finder = None  # no word is searched alone
+    ids, ends = sampler.encode_all(texts, list(range(len(texts))))
+    assert [ids[a:b].tobytes() for a, b in itertools.pairwise(ends)] == want
+
+
 def test_long_words_are_sampled_from_end_to_start():
     sampler = sampled_pieces.PieceSampler(f"{FILES}/piece_bpe_32k.model")
     found = [np.frombuffer(sampler.encode("internation" * 200, key), "<i4") for key in range(300)]

@@ -19,9 +19,9 @@ from __future__ import annotations
 import gc
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, count
+from itertools import count
 
 import ahocorasick
 import numpy as np
@@ -54,6 +54,43 @@ MET_WORDS = 150_000
 _WORN = 2.0**-30
 
 
+class _Prefixes:
+    """A tree of the beginnings of numbered pieces, which is walked from all places of
+    a long text at once, a character further with each step."""
+
+    def __init__(self, pieces: Iterable[tuple[str, int]]):
+        nodes: dict[tuple[int, str], int] = {}
+        numbers = {}
+        for piece, number in pieces:
+            node = 0
+            for character in piece:
+                node = nodes.setdefault((node, character), len(nodes) + 1)
+            numbers[node] = number
+        steps = np.array([node << 21 | ord(character) for node, character in nodes], np.int64)
+        order = np.argsort(steps)
+        self._steps, self._nodes = steps[order], order + 1
+        self._numbers = np.array([numbers.get(node, -1) for node in range(len(nodes) + 1)], np.int32)
+
+    def matches(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The last places and the numbers of all pieces in ``text``, by place and
+        there the longest first."""
+        characters = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+        at, node = np.arange(len(characters)), np.zeros(len(characters), np.int64)
+        lasts, numbers = [at[:0]], [self._numbers[:0]]
+        while len(at):
+            step = node << 21 | characters[at]
+            i = np.minimum(np.searchsorted(self._steps, step), len(self._steps) - 1)
+            on = self._steps[i] == step
+            at, node = at[on], self._nodes[i[on]]
+            number = self._numbers[node]
+            lasts.append(at[number >= 0])
+            numbers.append(number[number >= 0])
+            at, node = at[at + 1 < len(characters)] + 1, node[at + 1 < len(characters)]
+        last, number = np.concatenate(lasts[::-1]), np.concatenate(numbers[::-1])
+        order = np.argsort(last, kind="stable")
+        return last[order], number[order]
+
+
 class PieceSampler:
     """Samples segmentations with the pieces of a SentencePiece model file."""
 
@@ -75,6 +112,7 @@ class PieceSampler:
                 if len(piece) == 1:
                     self._singles.add(piece)
         self._finder.make_automaton()
+        self._prefixes = _Prefixes(self._finder.items())
         self._rare = (len(self._pieces) + 2.0) ** -power
         self._lengths = np.array([p[0] for p in self._pieces], np.int32)
         self._shares = np.array([p[1] for p in self._pieces])
@@ -184,8 +222,7 @@ class PieceSampler:
         new = list(set(words).difference(self._met))
         lengths = np.fromiter(map(len, new), np.int64, len(new))
         starts = np.cumsum(lengths + 1) - lengths - 1
-        found = np.fromiter(chain.from_iterable(self._finder.iter(self._gap.join(new))), np.int32)
-        last, piece = found[::2], found[1::2]
+        last, piece = self._prefixes.matches(self._gap.join(new))
         word = np.repeat(np.arange(len(new)), lengths + 1)[last]
         singles = np.bincount(word[self._lengths[piece] == 1], minlength=len(new))
         kept = (singles == lengths)[word]
